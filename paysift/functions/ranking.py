@@ -51,14 +51,17 @@ def hash_rank(df: DataFrame, group_cols: list[str], seed: int, purpose: str,
     """
     key = "_rank_key"
     bucket = "_rank_bucket"
-    df = df.withColumn(key, seeded_hash(seed, purpose, *id_cols))
+    raw = seeded_hash(seed, purpose, *id_cols)
+    # Sorting the hash with its sign bit flipped is sorting it as unsigned, the
+    # same order the unsigned hash-prefix buckets follow.
+    df = df.withColumn(key, raw.bitwiseXOR(F.lit(-(2 ** 63))))
     group_sizes = df.groupBy(*group_cols).count()
     max_rows = group_sizes.agg(F.max("count")).first()[0] or 0
     bits = _bucket_bits(max_rows, rows_per_bucket)
     if bits == 0:
         df = df.withColumn(bucket, F.lit(0))
     else:
-        df = df.withColumn(bucket, F.shiftrightunsigned(F.col(key), 64 - bits).cast("int"))
+        df = df.withColumn(bucket, F.shiftrightunsigned(raw, 64 - bits).cast("int"))
 
     keys = group_cols + [bucket]
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_bucket_rows"))
