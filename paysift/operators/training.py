@@ -219,8 +219,10 @@ def train_candidate(cand: Candidate, train: DataFrame, test: DataFrame, seed: in
         fitted, cv_rows = pool.submit(final), pool.submit(folds)
         assembler, model = fitted.result()
         cv_rows = cv_rows.result()
-    scored = positive_score(model.transform(assembler.transform(enc_test)))
+    scored = positive_score(model.transform(assembler.transform(enc_test))).cache()
     m = held_out_metrics(scored.withColumn("algorithm", F.lit(cand.algorithm)), ["algorithm"]).first()
+    exact = evaluation.roc_auc(scored.select(F.lit(1).alias("g"), "score", F.col(LABEL).alias("label")),
+                               ["g"]).first()
     summary = next((r for r in cv_rows if r.fold is None), None)
     cv = {}
     if summary is not None:
@@ -228,7 +230,7 @@ def train_candidate(cand: Candidate, train: DataFrame, test: DataFrame, seed: in
               "cv_f1_mean": summary.f1, "cv_f1_std": summary.f1_std,
               "cv_recall_mean": summary.recall, "cv_recall_std": summary.recall_std}
     metrics = {"roc_auc": m.roc_auc, "precision_score": m.precision, "recall_score": m.recall,
-               "f1_score": m.f1}
+               "f1_score": m.f1, "roc_auc_exact": None if exact is None else exact.roc_auc}
     return TrainedCandidate(cand, pipeline(encoder, assembler, model), metrics, cv)
 
 

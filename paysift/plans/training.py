@@ -178,14 +178,15 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_training(spark: SparkSession, transactions: DataFrame, ws: Workspace, run_id: str | None = None,
-                 candidates: list | None = None, cv_folds: int = 5) -> DataFrame:
+                 candidates: list | None = None, cv_folds: int = 5, model_features=None) -> DataFrame:
     """The weekly job: one snapshot, three candidates, registry rows, then the promotion.
 
     Returns the run's registry rows with ``is_champion``; exactly one is true.
     """
     run_id = run_id or f"manual__{_now().isoformat()}"
     candidates = candidates or [ops.logistic(), ops.forest(), ops.boosted()]
-    prepared = prepare_run(spark, feature_ops.transaction_features(transactions), ws.snapshot(run_id))
+    prepared = prepare_run(spark, feature_ops.transaction_features(transactions), ws.snapshot(run_id),
+                           model_features)
     with ThreadPoolExecutor(max_workers=len(candidates)) as pool:
         list(pool.map(lambda c: train_and_log(spark, c, prepared, ws, run_id, cv_folds), candidates))
     runs = read_or_empty(spark, ws.model_runs, "model_runs").where(F.col("run_id") == run_id)
