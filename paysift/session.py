@@ -40,12 +40,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     Checkpoints and intermediate tables must live in storage every executor
     can reach, so the folder comes from the cluster's own setting. Only when
     it is unset (local runs, tests) does this fall back to a folder under the
-    session's warehouse directory, and it records that choice in the session.
+    session's warehouse directory. The setting is fixed once the session
+    starts, so the fallback is given to the context's checkpoint directory
+    rather than written back to the configuration.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
