@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be broadcast to every executor.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest row count a side may have to be broadcast to every executor. The small
+# sides here are per-file, per-group or per-bucket tables of short rows, so this
+# keeps a broadcast to tens of megabytes.
+MAX_BROADCAST_ROWS = 500_000
 
 
 def join_small(big: DataFrame, small: DataFrame, on: list[str], how: str = "inner",

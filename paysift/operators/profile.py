@@ -142,28 +142,33 @@ def zero_drain_rate(tx: DataFrame) -> DataFrame:
 def correlation_matrix(tx: DataFrame, columns=CORRELATION_COLUMNS) -> DataFrame:
     """Pearson correlation of every ordered pair, rows with both values present.
 
-    One aggregation computes co-moments for each unordered pair; the result
-    is mirrored to both orders. Null when fewer than two rows or a constant
-    column.
+    One aggregation over columns cast to double once: per unordered pair the
+    population covariance and the population variances of each column over
+    the rows where the other is present too (the common factor cancels in
+    r). The result is mirrored to both orders. Null when fewer than two rows
+    or a constant column.
     """
     cols = list(columns)
-    d = {c: F.col(c).cast("double") for c in cols}
+    values = tx.select(*[F.col(c).cast("double").alias(c) for c in cols])
     aggs = []
     pairs = []
     for i, a in enumerate(cols):
         for b in cols[i:]:
             tag = f"{i}_{cols.index(b)}"
             pairs.append((a, b, tag))
-            aggs += [F.regr_count(d[b], d[a]).alias(f"n_{tag}"),
-                     F.regr_sxx(d[b], d[a]).alias(f"sxx_{tag}"),
-                     F.regr_syy(d[b], d[a]).alias(f"syy_{tag}"),
-                     F.regr_sxy(d[b], d[a]).alias(f"sxy_{tag}")]
-    moments = tx.agg(*aggs)
+            both_a = F.when(F.col(b).isNotNull(), F.col(a))
+            both_b = F.when(F.col(a).isNotNull(), F.col(b))
+            aggs += [F.count(both_a).alias(f"n_{tag}"),
+                     F.var_pop(both_a).alias(f"va_{tag}"),
+                     F.var_pop(both_b).alias(f"vb_{tag}")]
+            if a != b:
+                aggs.append(F.covar_pop(a, b).alias(f"c_{tag}"))
+    moments = values.agg(*aggs)
     rows = []
     for a, b, tag in pairs:
-        n, sxx, syy, sxy = (F.col(f"{k}_{tag}") for k in ("n", "sxx", "syy", "sxy"))
-        defined = (n >= 2) & (sxx > 0) & (syy > 0)
-        r = F.lit(1.0) if a == b else sxy / F.sqrt(sxx * syy)
+        n, va, vb = (F.col(f"{k}_{tag}") for k in ("n", "va", "vb"))
+        defined = (n >= 2) & (va > 0) & (vb > 0)
+        r = F.lit(1.0) if a == b else F.col(f"c_{tag}") / F.sqrt(va * vb)
         r = F.when(defined, r).cast("double")
         rows.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), r.alias("r"), n.cast("long").alias("pairs")))
         if a != b:
