@@ -31,12 +31,21 @@ from paysift.operators import evaluation
 from paysift.operators.sampling import stratified_folds
 from paysift.operators.smote import smote
 from paysift.schemas import SERVING_FEATURES
+from paysift.session import checkpoint_root
 
 LABEL = "is_fraud"
 # Features with large values, used as the neighbour-search grid for oversampling.
 MONEY_FEATURES = ("balance_diff_orig", "new_balance_dest", "amount", "old_balance_orig", "new_balance_orig",
                   "old_balance_dest", "balance_diff_dest")
 
+# Memory per task for a forest's split statistics. A hundred trees of depth
+# ten have tens of thousands of open nodes at the deep levels, and each task
+# holds statistics for as many of them as fit here; concurrent fold fits
+# multiply it. A smaller budget only adds passes; the trees are the same.
+FOREST_SPLIT_MEMORY_MB = 64
+# Fold models fitted at the same time during cross-validation.
+FOLD_PARALLELISM = 3
+
 # Boosted-model decision threshold stored with the model.
 BOOSTED_THRESHOLD = 0.6484
 
@@ -62,7 +71,8 @@ class Candidate:
             est = RandomForestClassifier(numTrees=self.params.get("trees", 100),
                                          maxDepth=self.params.get("depth", 10),
                                          featureSubsetStrategy="sqrt", seed=self.params.get("seed", 42),
-                                         maxBins=self.params.get("bins", 64))
+                                         maxBins=self.params.get("bins", 64),
+                                         maxMemoryInMB=self.params.get("split_memory_mb", FOREST_SPLIT_MEMORY_MB))
         elif self.algorithm == "xgboost":
             est = GBTClassifier(maxIter=self.params.get("rounds", 200), maxDepth=self.params.get("depth", 6),
                                 stepSize=self.params.get("rate", 0.1), seed=self.params.get("seed", 42),
@@ -135,10 +145,13 @@ def fit(cand: Candidate, train: DataFrame, seed: int = 42):
         data = data.unionByName(synth.select(F.col("parent_txn_id").alias("txn_id"), *feats, LABEL))
     data, weight_col = _with_weights(cand, data)
     assembler = VectorAssembler(inputCols=feats, outputCol="features")
-    assembled = assembler.transform(data).withColumn("label", F.col(LABEL).cast("double")).cache()
+    # The oversampled rows carry the whole neighbour search in their plan;
+    # a checkpoint in the shared checkpoint folder cuts it, so each of the
+    # estimator's passes reads stored rows and its plans stay small.
+    checkpoint_root(train.sparkSession)
+    assembled = assembler.transform(data).withColumn("label", F.col(LABEL).cast("double")).checkpoint()
     n_rows = assembled.count()
     model = cand.estimator(n_rows, weight_col).fit(assembled)
-    assembled.unpersist()
     return assembler, model
 
 
@@ -157,7 +170,7 @@ def held_out_metrics(scores: DataFrame, group: list[str]) -> DataFrame:
 
 
 def cross_validate(cand: Candidate, train: DataFrame, k: int = 5, seed: int = 42,
-                   parallelism: int = 5) -> DataFrame:
+                   parallelism: int = FOLD_PARALLELISM) -> DataFrame:
     """Per-fold held-out AUC, F1 and recall at 0.5 plus a summary row (fold null) with population std."""
     folds = stratified_folds(train, k, seed).cache()
     folds.count()
@@ -203,7 +216,7 @@ class TrainedCandidate:
 
 
 def train_candidate(cand: Candidate, train: DataFrame, test: DataFrame, seed: int = 42, cv_folds: int = 5,
-                    parallelism: int = 5) -> TrainedCandidate:
+                    parallelism: int = FOLD_PARALLELISM) -> TrainedCandidate:
     """Encode, fit on the training split, measure on the test split and cross-validate."""
     encoder = fit_encoder(train)
     enc_train = _encoded(encoder, train).cache()
