@@ -51,8 +51,10 @@ def nearest_neighbours(points: DataFrame, id_col: str, cols: list[str], k: int =
     """
     spark = points.sparkSession
     grid_cols = list(grid_cols or cols)
-    pts = points.select(id_col, *[F.col(c).cast("double").alias(c) for c in cols]).cache()
-    vectors = _distinct_vectors(pts, id_col, cols, k).cache()
+    # Both are read in every round: stored once in the checkpoint folder, so
+    # no round recomputes them and every round's plan stays small.
+    pts = points.select(id_col, *[F.col(c).cast("double").alias(c) for c in cols]).checkpoint()
+    vectors = _distinct_vectors(pts, id_col, cols, k).checkpoint()
     span = vectors.agg(*[(F.max(c) - F.min(c)).alias(c) for c in grid_cols]).first()
     diameter = max([span[c] or 0.0 for c in grid_cols] + [0.0])
 

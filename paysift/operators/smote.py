@@ -36,7 +36,10 @@ def smote(rows: DataFrame, features: list[str], label: str = "is_fraud", id_col:
     ``rows`` holds both classes with complete features. Raises when there
     are k or fewer minority rows.
     """
-    minority = rows.where(F.col(label) == 1).select(id_col, *features).cache()
+    # The minority rows and their neighbours are read several times below;
+    # checkpoints keep those reads from repeating (and re-planning) the
+    # neighbour search and whatever produced ``rows``.
+    minority = rows.where(F.col(label) == 1).select(id_col, *features).checkpoint()
     m = minority.count()
     n_major = rows.where(F.col(label) == 0).count()
     wanted = n_major - m
@@ -48,7 +51,7 @@ def smote(rows: DataFrame, features: list[str], label: str = "is_fraud", id_col:
     if m <= k:
         raise ValueError(f"oversampling needs more than {k} minority rows, got {m}")
     if neighbours is None:
-        neighbours = nearest_neighbours(minority, id_col, features, k, grid_cols)
+        neighbours = nearest_neighbours(minority, id_col, features, k, grid_cols).checkpoint()
     per_parent, extra = divmod(wanted, m)
     quota = minority.withColumn("_extra", F.lit(extra))
     ranked = hash_rank(quota, [], seed, "smote_parent", [id_col])

@@ -172,8 +172,8 @@ def held_out_metrics(scores: DataFrame, group: list[str]) -> DataFrame:
 def cross_validate(cand: Candidate, train: DataFrame, k: int = 5, seed: int = 42,
                    parallelism: int = FOLD_PARALLELISM) -> DataFrame:
     """Per-fold held-out AUC, F1 and recall at 0.5 plus a summary row (fold null) with population std."""
-    folds = stratified_folds(train, k, seed).cache()
-    folds.count()
+    checkpoint_root(train.sparkSession)
+    folds = stratified_folds(train, k, seed).checkpoint()
 
     def one(f: int) -> DataFrame:
         assembler, model = fit(cand, folds.where(F.col("fold") != f), seed)
