@@ -78,20 +78,25 @@ def hash_rank(df: DataFrame, group_cols: list[str], seed: int, purpose: str,
 
 
 def running_sums(df: DataFrame, group_cols: list[str], order_col: str, value_cols: list[str],
-                 descending: bool = False, buckets: int = 64, prefix: str = "cum_") -> DataFrame:
+                 descending: bool = False, buckets: int = 64, prefix: str = "cum_",
+                 rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
     """Inclusive running sums of ``value_cols`` in ``order_col`` order within groups.
 
     ``order_col`` must be numeric and distinct within a group (aggregate
     first). Rows are split into ordered buckets by approximate per-group
     quantiles of ``order_col``; a window sums inside each bucket and the
     totals of the earlier buckets are added from a small table, so no task
-    holds a whole group.
+    holds a whole group. The number of buckets follows the largest group
+    (about ``rows_per_bucket`` rows each, at most ``buckets``), so groups
+    that fit one task are summed in one window with no split.
     """
     bucket = "_sum_bucket"
     synthetic = not group_cols
     if synthetic:
         group_cols = ["_sum_group"]
         df = df.withColumn("_sum_group", F.lit(0))
+    largest = df.groupBy(*group_cols).count().agg(F.max("count")).first()[0] or 0
+    buckets = max(1, min(buckets, math.ceil(largest / rows_per_bucket)))
     fractions = [i / buckets for i in range(1, buckets)]
     if fractions:
         bounds = df.groupBy(*group_cols).agg(
