@@ -22,7 +22,7 @@ from paysift.llm.text import text_buffer, without_punctuation, word_and_stem_has
 from paysift.sources.tables import read_table
 
 # Labelled rows the model is fitted on at most, the same choice in every run.
-MAX_EXAMPLES = 20_000
+MAX_EXAMPLES = 10_000
 
 # Words considered as features at most: those whose share differs most between the classes.
 MAX_FEATURES = 4_096
@@ -85,18 +85,18 @@ def _fit(rows: list[np.ndarray], toxic: np.ndarray, identity: np.ndarray, swap_p
          sparsity: float, steps: int) -> ToxicityModel:
     """Proximal gradient descent on log loss, an L1 term and the counterfactual penalty."""
     n = max(len(rows), 1)
-    row_of = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+    row_of = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows])
     flat = np.concatenate([*rows, np.zeros(0, np.uint64)])
-    words, column = np.unique(flat, return_inverse=True)
-    positives = np.bincount(column, toxic[row_of], minlength=len(words))
-    present = np.bincount(column, minlength=len(words))
+    words, present = np.unique(flat, return_counts=True)
+    in_toxic, counts = np.unique(flat[toxic[row_of] == 1], return_counts=True)
+    positives = np.zeros(len(words))
+    positives[np.searchsorted(words, in_toxic)] = counts
     base = toxic.mean() if len(toxic) else 0.5
     lift = np.abs(positives - present * base) / np.sqrt(present * max(base * (1 - base), 1e-9) + 1)
     kept = words[np.argsort(-np.where(present >= 3, lift, -1), kind="stable")[:MAX_FEATURES]]
     features = np.union1d(kept, identity)
-    at = np.minimum(np.searchsorted(features, flat), len(features) - 1)
-    used = features[at] == flat
-    row_of, at = row_of[used], at[used]
+    used = np.flatnonzero(np.isin(flat, features))
+    row_of, at = row_of[used], np.searchsorted(features, flat[used])
 
     # A twin of a text differs from it in two words: one name leaves, another comes.
     names = np.searchsorted(features, identity)
@@ -141,21 +141,26 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
                       F.xxhash64(F.col(id_col)).alias("key"))
               .orderBy("key", "toxic", F.length("text")).limit(MAX_EXAMPLES))
 
-    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        examples: dict[bytes, float] = {}
         for batch in batches:
-            sets = []
-            for i in range(len(batch)):
+            for i, label in enumerate(batch["toxic"].to_pylist()):
                 once, again = _once_and_again(_hashed_words(batch["text"].slice(i, 1))[0])
-                sets.append(np.concatenate([once, again | np.uint64(1)]).tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(sets, pa.binary()), batch["toxic"]], ["words", "toxic"])
-
-    found = chosen.select("text", "toxic").mapInArrow(features, "words binary, toxic double").toArrow()
-    examples = dict(zip(found["words"].to_pylist(), found["toxic"].to_pylist(), strict=True))
-    rows = sorted(examples)
-    names = _hashed_words(pa.array([" ".join(identity_terms)]))[0]
-    identity = np.unique(names[:len(identity_terms)])
-    return _fit([np.frombuffer(r, np.uint64) for r in rows], np.array([examples[r] for r in rows], float),
-                identity, swap_penalty, sparsity, steps)
+                examples[np.concatenate([once, again | np.uint64(1)]).tobytes()] = label
+        rows = sorted(examples)
+        names = _hashed_words(pa.array([" ".join(identity_terms)]))[0]
+        model = _fit([np.frombuffer(r, np.uint64) for r in rows], np.array([examples[r] for r in rows], float),
+                     np.unique(names[:len(identity_terms)]), swap_penalty, sparsity, steps)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([a.tobytes()], pa.binary()) for a in (model.features, model.weights, np.array([model.bias]))],
+            ["features", "weights", "bias"])
+
+    # The choice is small enough for one task, which sends back nothing but the model.
+    fitted = chosen.select("text", "toxic").coalesce(1).mapInArrow(fit, "features binary, weights binary, bias binary").first()
+    if fitted is None:
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros((0, 2)), 0.0)
+    return ToxicityModel(np.frombuffer(fitted["features"], np.uint64),
+                         np.frombuffer(fitted["weights"], float).reshape(-1, 2), float(np.frombuffer(fitted["bias"])[0]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text",
