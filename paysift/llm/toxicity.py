@@ -106,7 +106,7 @@ def _fit(rows: list[np.ndarray], toxic: np.ndarray, identity: np.ndarray, swap_p
     weights, bias = np.zeros(len(features)), np.log((base + 1e-3) / (1 - base + 1e-3))
     ahead, ahead_bias, momentum = weights, bias, 1.0
     widest = np.bincount(row_of, minlength=1).mean() + 1
-    rate = 4 / (widest + 8 * swap_penalty * max(twins.max(initial=0), 1 / n) * len(names))
+    rate = 1 / (widest / 4 + 4 * len(names) * twins.max(initial=0))
     for _ in range(steps):
         logits = np.bincount(row_of, ahead[at], minlength=len(rows)) + ahead_bias
         error = (1 / (1 + np.exp(-np.clip(logits, -30, 30))) - toxic) / n
@@ -148,8 +148,10 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
                 once, again = _once_and_again(_hashed_words(batch["text"].slice(i, 1))[0])
                 examples[np.concatenate([once, again | np.uint64(1)]).tobytes()] = label
         rows = sorted(examples)
+        # A name counts as a whole word only: its beginnings would tell it from its twins.
         names = _hashed_words(pa.array([" ".join(identity_terms)]))[0]
-        model = _fit([np.frombuffer(r, np.uint64) for r in rows], np.array([examples[r] for r in rows], float),
+        hidden = np.concatenate([names | np.uint64(1), names[len(identity_terms):]])
+        model = _fit([np.setdiff1d(np.frombuffer(r, np.uint64), hidden) for r in rows], np.array([examples[r] for r in rows], float),
                      np.unique(names[:len(identity_terms)]), swap_penalty, sparsity, steps)
         yield pa.RecordBatch.from_arrays(
             [pa.array([a.tobytes()], pa.binary()) for a in (model.features, model.weights, np.array([model.bias]))],
