@@ -86,11 +86,11 @@ def parities(shingles: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8))
 
 
-def folded(profile: bytes, size: int) -> np.ndarray:
-    """A profile brought down to ``size`` bytes by joining cells."""
-    bits = np.frombuffer(profile, np.uint64)
-    while bits.nbytes > size:
-        bits = bits[:len(bits) // 2] ^ bits[len(bits) // 2:]
+def folded(profiles: list[bytes], size: int) -> np.ndarray:
+    """Profiles of one length brought down to ``size`` bytes by joining cells, a row each."""
+    bits = np.frombuffer(b"".join(profiles), np.uint64).reshape(len(profiles), -1)
+    while bits.shape[1] * 8 > size:
+        bits = bits[:, :bits.shape[1] // 2] ^ bits[:, bits.shape[1] // 2:]
     return bits
 
 
@@ -204,14 +204,38 @@ def shared_signatures(docs: DataFrame, buckets: int) -> DataFrame:
     return packed.groupBy("bucket").applyInArrow(compare, "run long, size long, a long, b long")
 
 
-def _may_be_similar(ours: list, theirs: list, our_sizes: np.ndarray, their_sizes: np.ndarray) -> np.ndarray:
+def _all_folded(profiles: list[bytes], size: int) -> np.ndarray:
+    """Profiles of any length brought down to ``size`` bytes."""
+    lengths = np.array([len(p) for p in profiles])
+    out = np.zeros((len(profiles), size // 8), np.uint64)
+    for length in np.unique(lengths):
+        own = np.flatnonzero(lengths == length)
+        out[own] = folded([profiles[i] for i in own], size)
+    return out
+
+
+def _may_be_similar(ours: list[bytes], theirs: list[bytes], our_sizes: np.ndarray, their_sizes: np.ndarray) -> np.ndarray:
     """Which rows of one side can reach the similarity with which of the other, judged by profiles."""
     size = min(min(map(len, ours)), min(map(len, theirs)))
-    a, b = np.stack([folded(p, size) for p in ours]), np.stack([folded(p, size) for p in theirs])
-    differ = np.zeros((len(a), len(b)), np.int64)
+    a, b = _all_folded(ours, size), _all_folded(theirs, size)
+    differ = np.zeros((len(a), len(b)), np.uint16 if size < 8_000 else np.int64)
     for i in range(a.shape[1]):
         differ += np.bitwise_count(a[:, i, None] ^ b[None, :, i])
-    return 9 * differ <= our_sizes[:, None] + their_sizes[None, :]
+    return differ <= (our_sizes[:, None] + their_sizes[None, :]) // 9
+
+
+def screen_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop pairs whose profiles show that they cannot reach the similarity."""
+    for batch in batches:
+        ours, theirs = batch["profile_a"].to_pylist(), batch["profile_b"].to_pylist()
+        most = (batch["n_a"].to_numpy() + batch["n_b"].to_numpy()) // 9
+        lengths = np.array([min(len(a), len(b)) for a, b in zip(ours, theirs, strict=True)], np.int64)
+        keep = np.zeros(len(batch), bool)
+        for length in np.unique(lengths):
+            own = np.flatnonzero(lengths == length)
+            a, b = _all_folded([ours[i] for i in own], length), _all_folded([theirs[i] for i in own], length)
+            keep[own] = np.bitwise_count(a ^ b).sum(axis=1, dtype=np.int64) <= most[own]
+        yield batch.select(["a", "b"]).filter(pa.array(keep))
 
 
 def rival_pairs(members: DataFrame) -> DataFrame:
@@ -292,14 +316,8 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
              .select(F.least("first_a", "first_b").alias("a"), F.greatest("first_a", "first_b").alias("b"))
              .where("a != b").distinct())
 
-    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = [bool(_may_be_similar([a], [b], np.array([m]), np.array([n]))[0, 0]) for a, b, m, n in zip(
-                *[batch[c].to_pylist() for c in ("profile_a", "profile_b", "n_a", "n_b")], strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
     likely = (pairs.join(profiles.toDF("a", "n_a", "profile_a"), "a").join(profiles.toDF("b", "n_b", "profile_b"), "b")
-              .mapInArrow(screen, "a long, b long").checkpoint())
+              .mapInArrow(screen_pairs, "a long, b long").checkpoint())
     links = verified(likely, docs)
     groups = connected_components(links)
 
