@@ -22,13 +22,16 @@ from paysift.llm.text import text_buffer, without_punctuation, word_and_stem_has
 from paysift.sources.tables import read_table
 
 # Labelled rows the model is fitted on at most, the same choice in every run.
-MAX_EXAMPLES = 10_000
+MAX_EXAMPLES = 8_000
 
 # Words considered as features at most: those whose share differs most between the classes.
 MAX_FEATURES = 4_096
 
 THRESHOLD = 0.3
 
+# Texts whose words are held in memory at once.
+SCORED_ROWS = 250
+
 # Names of groups that say nothing about tone by themselves.
 IDENTITY_TERMS = (
     "women", "men", "girls", "boys", "gay", "lesbian", "straight", "transgender", "black", "white", "asian",
@@ -81,21 +84,30 @@ def _once_and_again(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys, keys[counts > 1]
 
 
-def _fit(rows: list[np.ndarray], toxic: np.ndarray, identity: np.ndarray, swap_penalty: float,
+def _frequent(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The values that occur three times or more, in order, and how often."""
+    values = np.sort(values)
+    starts = np.flatnonzero(np.append(True, values[1:] != values[:-1])[:len(values)])
+    counts = np.diff(np.append(starts, len(values)))
+    often = counts > 2
+    return values[starts[often]], counts[often]
+
+
+def _fit(flat: np.ndarray, lengths: np.ndarray, toxic: np.ndarray, identity: np.ndarray, swap_penalty: float,
          sparsity: float, steps: int) -> ToxicityModel:
     """Proximal gradient descent on log loss, an L1 term and the counterfactual penalty."""
-    n = max(len(rows), 1)
-    row_of = np.repeat(np.arange(len(rows), dtype=np.int32), [len(r) for r in rows])
-    flat = np.concatenate([*rows, np.zeros(0, np.uint64)])
-    words, present = np.unique(flat, return_counts=True)
-    in_toxic, counts = np.unique(flat[toxic[row_of] == 1], return_counts=True)
+    n = max(len(lengths), 1)
+    row_of = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
+    words, present = _frequent(flat)
+    in_toxic, counts = _frequent(flat[toxic[row_of] == 1])
     positives = np.zeros(len(words))
-    positives[np.searchsorted(words, in_toxic)] = counts
+    found = np.isin(in_toxic, words, assume_unique=True)
+    positives[np.searchsorted(words, in_toxic[found])] = counts[found]
     base = toxic.mean() if len(toxic) else 0.5
     lift = np.abs(positives - present * base) / np.sqrt(present * max(base * (1 - base), 1e-9) + 1)
-    kept = words[np.argsort(-np.where(present >= 3, lift, -1), kind="stable")[:MAX_FEATURES]]
-    features = np.union1d(kept, identity)
-    used = np.flatnonzero(np.isin(flat, features))
+    features = np.union1d(words[np.argsort(-lift, kind="stable")[:MAX_FEATURES]], identity)
+    used = np.concatenate([np.flatnonzero(np.isin(flat[i:i + (1 << 20)], features)) + i
+                           for i in range(0, len(flat), 1 << 20)] or [np.zeros(0, np.int64)])
     row_of, at = row_of[used], np.searchsorted(features, flat[used])
 
     # A twin of a text differs from it in two words: one name leaves, another comes.
@@ -108,7 +120,7 @@ def _fit(rows: list[np.ndarray], toxic: np.ndarray, identity: np.ndarray, swap_p
     widest = np.bincount(row_of, minlength=1).mean() + 1
     rate = 1 / (widest / 4 + 4 * len(names) * twins.max(initial=0))
     for _ in range(steps):
-        logits = np.bincount(row_of, ahead[at], minlength=len(rows)) + ahead_bias
+        logits = np.bincount(row_of, ahead[at], minlength=len(lengths)) + ahead_bias
         error = (1 / (1 + np.exp(-np.clip(logits, -30, 30))) - toxic) / n
         slope = np.bincount(at, error[row_of], minlength=len(features))
         change = ahead[names][:, None] - ahead[names][None, :]
@@ -142,17 +154,23 @@ def train_toxicity(labelled: DataFrame, text_col: str = "text", label_col: str =
               .orderBy("key", "toxic", F.length("text")).limit(MAX_EXAMPLES))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        examples: dict[bytes, float] = {}
-        for batch in batches:
-            for i, label in enumerate(batch["toxic"].to_pylist()):
-                once, again = _once_and_again(_hashed_words(batch["text"].slice(i, 1))[0])
-                examples[np.concatenate([once, again | np.uint64(1)]).tobytes()] = label
-        rows = sorted(examples)
         # A name counts as a whole word only: its beginnings would tell it from its twins.
         names = _hashed_words(pa.array([" ".join(identity_terms)]))[0]
         hidden = np.concatenate([names | np.uint64(1), names[len(identity_terms):]])
-        model = _fit([np.setdiff1d(np.frombuffer(r, np.uint64), hidden) for r in rows], np.array([examples[r] for r in rows], float),
-                     np.unique(names[:len(identity_terms)]), swap_penalty, sparsity, steps)
+        seen, sets, labels = set(), [np.zeros(0, np.uint64)], []
+        for batch in batches:
+            for i, label in enumerate(batch["toxic"].to_pylist()):
+                once, again = _once_and_again(_hashed_words(batch["text"].slice(i, 1))[0])
+                found = np.concatenate([once, again | np.uint64(1)])
+                key = int(found.sum(dtype=np.uint64)), label
+                if key not in seen:
+                    seen.add(key)
+                    sets.append(found[~np.isin(found, hidden)])
+                    labels.append(label)
+        lengths, flat = np.array([len(s) for s in sets[1:]], np.int64), np.concatenate(sets)
+        sets.clear()
+        model = _fit(flat, lengths, np.array(labels, float), np.unique(names[:len(identity_terms)]), swap_penalty,
+                     sparsity, steps)
         yield pa.RecordBatch.from_arrays(
             [pa.array([a.tobytes()], pa.binary()) for a in (model.features, model.weights, np.array([model.bias]))],
             ["features", "weights", "bias"])
@@ -170,7 +188,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     """``keep`` columns and a score from 0 to 1 for every row; null and empty texts get the base score."""
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = pa.array(model.scores(batch["_text"]), pa.float64())
+            texts = batch["_text"]  # scored in slices: every word takes several times its size
+            scores = [model.scores(texts.slice(at, SCORED_ROWS)) for at in range(0, len(texts), SCORED_ROWS)]
+            scores = pa.array(np.concatenate([*scores, np.zeros(0)]))
             yield pa.RecordBatch.from_arrays([*[batch[c] for c in keep], scores], [*keep, score_col])
 
     source = docs.select(*keep, F.lower(F.col(text_col)).alias("_text"))
