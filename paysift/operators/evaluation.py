@@ -152,7 +152,7 @@ def operating_points(pairs: DataFrame, default: float = 0.5, target: float = 0.9
             F.struct(F.lit("recall_target").alias("target"), F.col("recall_target").alias("target_value")),
         )).alias("t")).select(*group, "t.*")
     near = F.min_by(F.struct("threshold", "precision", "recall"),
-                    F.struct(F.abs(F.col("threshold") - F.col("target_value")), F.col("threshold")))
+                    F.struct(F.round(F.abs(F.col("threshold") - F.col("target_value")), 12), F.col("threshold")))
     return (join_small(points.select(*group, "threshold", "precision", "recall"), targets, group)
             .groupBy(*group, "target", "target_value").agg(near.alias("p"))
             .select(*group, "target", "target_value", "p.*"))

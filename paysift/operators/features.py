@@ -32,12 +32,14 @@ def account_partials(tx: DataFrame) -> DataFrame:
 def exact_mean(total: str, count: str):
     """``total / count`` rounded half up to 6 places as decimal(22,6); null when count is 0.
 
-    Works in integer millionths (``div``) so no intermediate rounding can
-    move the last digit, however many rows the account has.
+    Works in whole millionths, and divides only what is left without a
+    remainder, so no intermediate rounding can move the last digit and no sum
+    of amounts is too large.
     """
-    return F.expr(
-        f"CASE WHEN {count} > 0 THEN CAST(CAST(({total} * 2000000 + {count}) div ({count} * 2)"
-        f" AS DECIMAL(22,0)) / 1000000 AS DECIMAL(22,6)) END")
+    doubled = f"CAST({total} * 2000000 + {count} AS DECIMAL(38,0))"
+    parts = f"CAST({count} * 2 AS DECIMAL(20,0))"
+    return F.expr(f"CASE WHEN {count} > 0 THEN CAST(CAST(({doubled} - {doubled} % {parts}) / {parts} AS DECIMAL(28,0))"
+                  f" / 1000000 AS DECIMAL(22,6)) END")
 
 
 def finish_accounts(partials: DataFrame) -> DataFrame:

@@ -160,14 +160,15 @@ def correlation_matrix(tx: DataFrame, columns=CORRELATION_COLUMNS) -> DataFrame:
             both_b = F.when(F.col(a).isNotNull(), F.col(b))
             aggs += [F.count(both_a).alias(f"n_{tag}"),
                      F.var_pop(both_a).alias(f"va_{tag}"),
-                     F.var_pop(both_b).alias(f"vb_{tag}")]
+                     F.var_pop(both_b).alias(f"vb_{tag}"),
+                     ((F.max(both_a) > F.min(both_a)) & (F.max(both_b) > F.min(both_b))).alias(f"varies_{tag}")]
             if a != b:
                 aggs.append(F.covar_pop(a, b).alias(f"c_{tag}"))
     moments = values.agg(*aggs)
     rows = []
     for a, b, tag in pairs:
         n, va, vb = (F.col(f"{k}_{tag}") for k in ("n", "va", "vb"))
-        defined = (n >= 2) & (va > 0) & (vb > 0)
+        defined = (n >= 2) & F.col(f"varies_{tag}") & (va > 0) & (vb > 0)
         r = F.lit(1.0) if a == b else F.col(f"c_{tag}") / F.sqrt(va * vb)
         r = F.when(defined, r).cast("double")
         rows.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), r.alias("r"), n.cast("long").alias("pairs")))

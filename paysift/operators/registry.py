@@ -9,7 +9,7 @@ be updated in place.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,7 +64,10 @@ def flag_champion(runs: DataFrame, promotions: DataFrame) -> DataFrame:
     current = latest_promotion(promotions).withColumn("is_champion", F.lit(True))
     keys = ["run_id", "algorithm", "trained_at"]
     flagged = join_small(runs, current, keys, "left")
-    return flagged.withColumn("is_champion", F.coalesce("is_champion", F.lit(False)))
+    # A row logged twice is flagged once.
+    copy = F.row_number().over(Window.partitionBy(*keys).orderBy("model_version", "model_path"))
+    return (flagged.withColumn("_copy", copy)
+            .withColumn("is_champion", F.coalesce("is_champion", F.lit(False)) & (F.col("_copy") == 1)).drop("_copy"))
 
 
 def promote_champion(runs: DataFrame, promotions: DataFrame | None = None) -> DataFrame:

@@ -56,6 +56,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     for name in COUNT_DEFAULTS:
         reason = reason.when(b[name].isNotNull() & ~b[name].rlike(WHOLE_PATTERN),
                              F.lit(f"{name} is not a whole number"))
+        reason = reason.when(b[name].isNotNull() & b[name].try_cast("decimal(38,0)").try_cast("int").isNull(),
+                             F.lit(f"{name} is too large"))
 
     valid = reason.isNull()
     fields = {

@@ -77,20 +77,18 @@ def score_request_batch(batch: DataFrame, cache: ChampionCache, threshold: float
 
 
 def start_request_scoring(requests: DataFrame, cache: ChampionCache, out_root: str, checkpoint: str, trigger: dict,
-                          threshold: float | None = None, late_limit: str = "1 day"):
+                          threshold: float | None = None):
     """Score arriving requests exactly once: duplicates dropped, each batch written to its own folder.
 
-    Redelivered copies are identical, so deduplication by request id
-    within the watermark keeps one; replaying a batch after a failure
-    overwrites that batch's folders, so nothing is written twice. Watermarks
-    need a zoned timestamp, so the arrival time (wall clock, no zone) is read
-    in the session zone as the event time.
+    Redelivered copies are identical, so deduplication by request id keeps one.
+    All ids are remembered, so a request counts however late it comes; the
+    session's state store keeps them on disk. Replaying a batch after a failure
+    overwrites that batch's folders, so nothing is written twice.
     """
-    unique = (requests.withColumn("_event_time", F.col("received_at").cast("timestamp"))
-              .withWatermark("_event_time", late_limit).dropDuplicatesWithinWatermark(["request_id"]))
+    unique = requests.dropDuplicates(["request_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        scored, rejected = score_request_batch(batch.drop("_event_time"), cache, threshold, _now())
+        scored, rejected = score_request_batch(batch, cache, threshold, _now())
         scored.write.mode("overwrite").parquet(f"{out_root}/predictions_api/batch_id={batch_id}")
         rejected.write.mode("overwrite").parquet(f"{out_root}/rejected/batch_id={batch_id}")
 

@@ -69,3 +69,14 @@ def test_stream_ingest_equals_batch_rules(spark, sf001):
     assert len({r.txn_id for r in rows}) == len(rows)
     again = ingest_stream.stream_ingest_files(spark, sf001, root=root)
     assert again.count() == len(rows)
+
+
+def test_stream_reads_tables_of_several_files(spark, sf0001, tmp_path):
+    from paysift.streaming.sources import run_until_caught_up, table_stream
+
+    rows = spark.read.parquet(f"{sf0001}/transactions.parquet")
+    rows.repartition(3).write.parquet(f"{tmp_path}/data/transactions.parquet")
+    query = (table_stream(spark, f"{tmp_path}/data", "transactions").writeStream.format("parquet")
+             .option("checkpointLocation", f"{tmp_path}/checkpoint").trigger(availableNow=True).start(f"{tmp_path}/out"))
+    run_until_caught_up(query)
+    assert spark.read.parquet(f"{tmp_path}/out").count() == rows.count()
