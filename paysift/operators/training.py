@@ -14,11 +14,13 @@ run concurrently from driver threads; each fit is itself a distributed job.
 from __future__ import annotations
 
 import datetime as dt
+import math
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +48,13 @@ FOREST_SPLIT_MEMORY_MB = 64
 # Fold models fitted at the same time during cross-validation.
 FOLD_PARALLELISM = 3
 
+# Bytes of model input per partition. An estimator runs thousands of short jobs
+# over its input, so small inputs are fastest in one partition.
+INPUT_PARTITION_BYTES = 32 << 20
+
+# Stands for a missing number in trees, which only compare: it lies below every amount.
+MISSING = -1e18
+
 # Boosted-model decision threshold stored with the model.
 BOOSTED_THRESHOLD = 0.6484
 
@@ -98,13 +107,14 @@ def boosted(features=SERVING_FEATURES, **params) -> Candidate:
                      params=params)
 
 
-def model_rows(rows: DataFrame, features, keep=()) -> DataFrame:
-    """Numeric model inputs (as doubles) with ``type``, label and id; incomplete rows dropped.
+def model_rows(rows: DataFrame, features, keep=(), missing: float | None = None) -> DataFrame:
+    """Numeric model inputs (as doubles) with ``type``, label and id.
 
-    ``type_code`` is left to the fitted encoder; ``keep`` names extra columns to carry.
+    ``type_code`` is left to the fitted encoder; ``keep`` names extra columns to
+    carry. A null becomes ``missing``; without it, incomplete rows are dropped.
     """
     numeric = [c for c in features if c != "type_code"]
-    cols = [F.col(c).cast("double").alias(c) for c in numeric]
+    cols = [F.coalesce(F.col(c).cast("double"), F.lit(missing).cast("double")).alias(c) for c in numeric]
     out = rows.select("txn_id", "type", *cols, F.col(LABEL).cast("int").alias(LABEL), *keep)
     return out.where(fx.all_not_null(["type", *numeric]) & F.col(LABEL).isin(0, 1)
                      & F.col("type").isin("TRANSFER", "CASH_OUT"))
@@ -151,7 +161,8 @@ def fit(cand: Candidate, train: DataFrame, seed: int = 42):
     checkpoint_root(train.sparkSession)
     assembled = assembler.transform(data).withColumn("label", F.col(LABEL).cast("double")).checkpoint()
     n_rows = assembled.count()
-    model = cand.estimator(n_rows, weight_col).fit(assembled)
+    parts = math.ceil(n_rows * len(feats) * 8 / INPUT_PARTITION_BYTES)
+    model = cand.estimator(n_rows, weight_col).fit(assembled.coalesce(max(parts, 1)))
     return assembler, model
 
 
@@ -159,6 +170,24 @@ def positive_score(scored: DataFrame) -> DataFrame:
     return scored.withColumn("score", vector_to_array("probability")[1])
 
 
+def scores_by_round(model: GBTClassificationModel, rows: DataFrame, every: int) -> DataFrame:
+    """``rows`` scored by the first ``every`` trees of a boosted model, the first 2 x ``every`` and so on.
+
+    Adds ``rounds`` and ``score``; the last scores are those of the whole model.
+    """
+    trees, weights = model.trees, model.treeWeights
+    rows, scored = rows.withColumn("_margin", F.lit(0.0)), []
+    for start in range(0, len(trees), every):
+        end = min(start + every, len(trees))
+        names = [f"_tree{i}" for i in range(start, end)]
+        for name, tree in zip(names, trees[start:end], strict=True):
+            rows = tree.setPredictionCol(name).transform(rows)
+        margin = sum((F.col(n) * w for n, w in zip(names, weights[start:end], strict=True)), F.col("_margin"))
+        rows = rows.withColumn("_margin", margin).drop(*names).checkpoint()
+        scored.append(rows.withColumn("rounds", F.lit(end)).withColumn("score", 1 / (1 + F.exp(-2 * F.col("_margin")))))
+    return reduce(DataFrame.unionByName, scored).drop("_margin")
+
+
 def pipeline(encoder, assembler, model) -> PipelineModel:
     return PipelineModel(stages=[encoder, assembler, model])
 
@@ -217,8 +246,11 @@ class TrainedCandidate:
 
 def train_candidate(cand: Candidate, train: DataFrame, test: DataFrame, seed: int = 42, cv_folds: int = 5,
                     parallelism: int = FOLD_PARALLELISM) -> TrainedCandidate:
-    """Encode, fit on the training split, measure on the test split and cross-validate."""
-    encoder = fit_encoder(train)
+    """Encode, fit on the training split, measure on the test split and cross-validate.
+
+    Type codes cover both splits, so a type that only the test split holds is no error.
+    """
+    encoder = fit_encoder(train.select("type").unionByName(test.select("type")))
     enc_train = _encoded(encoder, train).cache()
     enc_test = _encoded(encoder, test).cache()
 

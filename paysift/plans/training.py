@@ -65,8 +65,11 @@ class Prepared:
 
 
 def prepare_run(spark: SparkSession, features: DataFrame, snapshot_path: str, model_features=None,
-                cap: int | None = SNAPSHOT_CAP) -> Prepared:
-    """Write the snapshot once, then split it 80/20 and build model rows for both parts."""
+                cap: int | None = SNAPSHOT_CAP, missing: float | None = None) -> Prepared:
+    """Write the snapshot once, then split it 80/20 and build model rows for both parts.
+
+    Rows with a null feature are left out unless ``missing`` gives a value for it.
+    """
     checkpoint_root(spark)
     if cap is None:
         features.write.mode("errorifexists").parquet(snapshot_path)
@@ -79,7 +82,7 @@ def prepare_run(spark: SparkSession, features: DataFrame, snapshot_path: str, mo
         stats = spark.read.parquet(f"{snapshot_path}_stats").first()
     split = stratified_split(snapshot, 0.2, SEED).cache()
     feats = model_features or ops.SERVING_FEATURES
-    rows = ops.model_rows(split, feats, keep=("part",))
+    rows = ops.model_rows(split, feats, keep=("part",), missing=missing)
     train = rows.where(F.col("part") == "train").drop("part").cache()
     test = rows.where(F.col("part") == "test").drop("part").cache()
     return Prepared(train, test, stats.training_rows, stats.fraud_rate)
@@ -210,7 +213,8 @@ def train_and_promote(spark: SparkSession, data_dir: str, workspace: str | None
 
 
 def _full_rows(spark: SparkSession, data_dir: str, ws: Workspace) -> Prepared:
-    return prepare_run(spark, _features(spark, data_dir), ws.snapshot("full"), FULL_FEATURES, cap=None)
+    return prepare_run(spark, _features(spark, data_dir), ws.snapshot("full"), FULL_FEATURES, cap=None,
+                       missing=ops.MISSING)
 
 
 def train_boosted_full(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,27 +231,10 @@ def train_boosted_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosting_curve(spark: SparkSession, data_dir: str, every: int = 50, rounds: int = 200) -> DataFrame:
-    """Held-out AUC of the boosted model after 50, 100, 150 and 200 rounds.
-
-    Boosting is sequential and deterministic for a seed (no subsampling),
-    so the model fitted with r rounds is the full model truncated to its
-    first r trees; the round counts are fitted concurrently.
-    """
+    """Held-out AUC of one boosted model cut to its first 50, 100, 150 and 200 rounds."""
     ws = Workspace(work_dir(spark, "curve"))
     prepared = prepare_run(spark, _features(spark, data_dir), ws.snapshot("curve"))
-    encoder = ops.fit_encoder(prepared.train)
-    train = ops._encoded(encoder, prepared.train).cache()
-    test = ops._encoded(encoder, prepared.test).cache()
-
-    def auc_at(r: int):
-        assembler, model = ops.fit(ops.boosted(rounds=r), train, SEED)
-        scored = ops.positive_score(model.transform(assembler.transform(test)))
-        pairs = scored.select(F.lit(r).alias("rounds"), "score", F.col("is_fraud").alias("label"))
-        return pairs.checkpoint()
-
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        parts = list(pool.map(auc_at, range(every, rounds + 1, every)))
-    pairs = parts[0]
-    for p in parts[1:]:
-        pairs = pairs.unionByName(p)
-    return roc_auc(pairs, ["rounds"]).select(F.col("rounds").cast("int").alias("rounds"), "roc_auc")
+    encoder = ops.fit_encoder(prepared.train.select("type").unionByName(prepared.test.select("type")))
+    assembler, model = ops.fit(ops.boosted(rounds=rounds), ops._encoded(encoder, prepared.train), SEED)
+    test = assembler.transform(ops._encoded(encoder, prepared.test)).select("features", F.col("is_fraud").alias("label"))
+    return roc_auc(ops.scores_by_round(model, test, every), ["rounds"]).select("rounds", "roc_auc")
