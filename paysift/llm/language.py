@@ -26,8 +26,9 @@ from paysift.sources.tables import read_table
 # Letter triples are counted in this many buckets.
 BUCKETS = 1 << 14
 
-# Languages that fewer texts declare are taken for mistakes.
-LEAST_SHARE = 0.002
+# Share of each language's triples that is spread over all buckets. It is the same for all,
+# so that text in none of them does not go to the language with the fewest texts.
+UNSEEN = 0.01
 
 # Neighbouring triples repeat each other, so a long text counts as this many independent ones.
 INDEPENDENT_TRIPLES = 40
@@ -89,12 +90,12 @@ class LanguageModel:
 def train_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Count the letter triples of all texts by declared language.
 
-    Rows without a language are left out. Each task adds up its own texts
+    Rows without a language are left out. Every language with letters of its
+    own counts, however few texts declare it. Each task adds up its own texts
     first, so what is shuffled depends on the number of tasks and languages.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
-        texts: dict[str, int] = {}
         for batch in batches:
             langs = np.array(batch["lang"].to_pylist(), object)
             for at in range(0, len(batch), 1_000):
@@ -102,26 +103,21 @@ def train_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
                 buckets, rows = _triples(batch["text"].slice(at, 1_000))
                 for lang in set(part):
                     own = part == lang
-                    texts[lang] = texts.get(lang, 0) + int(own.sum())
                     totals[lang] = totals.get(lang, 0) + np.bincount(buckets[own[rows]], minlength=BUCKETS)
         for lang, total in totals.items():
             filled = np.flatnonzero(total)
-            n = len(filled) + 1  # the row of bucket -1 counts texts
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * n), pa.array(np.append(-1, filled)), pa.array(np.append(texts[lang], total[filled]))],
+                [pa.array([lang] * len(filled), pa.string()), pa.array(filled), pa.array(total[filled])],
                 ["lang", "bucket", "count"])
 
     rows = docs.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     counts = rows.mapInArrow(count, "lang string, bucket long, count long").groupBy("lang", "bucket").agg(
-        F.sum("count").alias("count")).checkpoint()
-    texts = counts.where("bucket = -1")
-    total = texts.agg(F.sum("count")).first()[0] or 0
-    common = texts.where(F.col("count") >= LEAST_SHARE * total).select("lang")
-    found = counts.where("bucket >= 0").join(F.broadcast(common), "lang").toPandas()
+        F.sum("count").alias("count"))
+    found = counts.toPandas()
     languages = sorted(found["lang"].unique())
-    table = np.full((len(languages), BUCKETS), 0.5)
-    table[np.searchsorted(languages, found["lang"]) if len(found) else [], found["bucket"]] += found["count"]
-    return LanguageModel(languages, np.log(table / table.sum(axis=1, keepdims=True)))
+    table = np.zeros((len(languages), BUCKETS))
+    table[np.searchsorted(languages, found["lang"]) if len(found) else [], found["bucket"]] = found["count"]
+    return LanguageModel(languages, np.log((1 - UNSEEN) * table / table.sum(axis=1, keepdims=True) + UNSEEN / BUCKETS))
 
 
 def _vote(languages: list[str], named: Column, right: float) -> Column:

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from paysift.llm import chat, decontamination, language, licences, partenum, tokens, toxicity
 from paysift.llm import text as hashing
@@ -159,5 +160,12 @@ def test_languages_and_evidence_around_short_texts(spark):
     assert (found[1].language, found[1].accepted) == ("de", True)
     assert found[2].language == "de" and found[3].language == "en"
     assert not found[3].accepted and not found[4].accepted
+    rare = [(1_000 + i, text("en", 12), "en") for i in range(1_998)] + [(i, " ".join(["zyk", "ovna"] * 9), "pl") for i in (1, 2)]
+    rare = spark.createDataFrame(rare + [(3, "qqxj vvkw jjqz xxwq", None)], "doc_id long, text string, lang string")
+    model = language.train_languages(rare)
+    assert model.languages == ["en", "pl"]
+    named = language.identify_languages(language.document_evidence(rare.withColumn("source", F.lit("s"))), model, ("doc_id",))
+    named = {r.doc_id: r for r in named.collect()}
+    assert {i for i, r in named.items() if r.language == "pl"} == {1, 2} and named[1].accepted
     empty = language.train_languages(docs.limit(0))
     assert language.identify_languages(rows, empty, ("doc_id",)).where("accepted").count() == 0
