@@ -68,8 +68,10 @@ BINDING = {"or": 1, "and": 2, "with": 3}
 # Bytes that part words: all ASCII but digits and letters. Letters beyond ASCII belong to words.
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else 32 for b in range(256))
 
-_EXPRESSION = re.compile(r"spdx-license-identifier:[ \t]*([a-z0-9.+\-() \t]+)")
+_EXPRESSION = re.compile(r"spdx-license-identifier:[ \t]*((?:(?!spdx-license-identifier:)[a-z0-9.+\-() \t])+)")
 _TOKEN = re.compile(r"[()]|[a-z0-9.+\-]+")
+# The next token of a line that may go on with something else, such as the end of a comment.
+_NEXT = re.compile(r"[ \t]*([()]|[a-z0-9](?:[a-z0-9.\-]*[a-z0-9])?\+?(?![a-z0-9]))")
 
 
 def parse_expression(text: str) -> list[str]:
@@ -106,6 +108,25 @@ def parse_expression(text: str) -> list[str]:
     return output + waiting[::-1]
 
 
+def leading_expression(line: str) -> str:
+    """The longest beginning of a line in lower case that is a licence expression; empty if there is none."""
+    end = at = depth = 0
+    operand_next = True
+    while token := _NEXT.match(line, at):
+        if token[1] == ("(" if operand_next else ")"):
+            depth += 1 if operand_next else -1
+            if depth < 0:
+                break
+        elif token[1] in "()" or (token[1] in BINDING) == operand_next:
+            break
+        else:
+            operand_next = not operand_next
+        at = token.end()
+        if not operand_next and not depth:
+            end = at
+    return line[:end]
+
+
 def licence_freedom(name: str) -> float:
     """The freedom of one identifier; versions and suffixes fall back to the licence they belong to."""
     name = name.removesuffix("+").removesuffix("-only").removesuffix("-or-later")
@@ -144,8 +165,8 @@ def scan_text(text: str | None, automaton: ahocorasick.Automaton) -> tuple:
     """Word count, notices found with their first and last word, labels and score of one text.
 
     The score is the freedom of the strictest licence or expression found; a
-    text without any scores 0.5. An expression that cannot be parsed counts by
-    the licences the automaton finds in it.
+    text without any scores 0.5. Licences within an expression count only
+    through it. What follows an expression on its line is no part of it.
     """
     raw = (text or "").encode("utf-8", "replace")
     words = raw.translate(_WORDS).split()
@@ -162,15 +183,20 @@ def scan_text(text: str | None, automaton: ahocorasick.Automaton) -> tuple:
         tagged |= phrase == TAG
         if phrase in LICENCES:
             found.add(LICENCES[phrase])
-    scores = [licence_freedom(label) for label in found | base]
+    outside, scores = found | base, []
     if tagged:
-        for expression in _EXPRESSION.findall(raw.decode("utf-8").lower()):
-            try:
+        def take(tag: re.Match) -> str:
+            expression = leading_expression(tag[1])
+            if expression:
                 postfix = parse_expression(expression)
-            except ValueError:
-                continue
-            found.update(token for token in postfix if token not in BINDING)
-            scores = [expression_freedom(postfix)]
+                found.update(token for token in postfix if token not in BINDING)
+                scores.append(expression_freedom(postfix))
+            return f"\n{tag[1][len(expression):]}"
+
+        rest = _EXPRESSION.sub(take, raw.decode("utf-8").lower()).encode().translate(_WORDS).split()
+        rest = f" {b' '.join(rest).decode('latin-1')} "
+        outside = {NOTICES.get(phrase) or LICENCES[phrase] for _, phrase in automaton.iter(rest) if phrase != TAG}
+    scores += [licence_freedom(label) for label in outside]
     return (len(words), len(starts), min(starts, default=None), max(starts, default=None),
             ",".join(sorted(base)), ",".join(sorted(base | found)), min(scores, default=0.5))
 

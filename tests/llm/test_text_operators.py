@@ -107,6 +107,19 @@ def test_licence_notices_and_expressions(spark):
     assert found[4].n_base == 0
 
 
+def test_every_licence_expression_counts_up_to_its_end():
+    automaton = licences.build_automaton()
+    tag = "SPDX-License-Identifier:"
+    for text, labels, score in [
+            (f"{tag} GPL-3.0-only\n{tag} MIT", "gpl-3.0,gpl-3.0-only,mit", 0.3), (f"{tag} MIT {tag} EPL-2.0", "epl-2.0,mit", 0.5),
+            (f"<!-- {tag} MIT -->", "mit", 1.0), (f"<!--{tag} MIT-->", "mit", 1.0),
+            (f"/* {tag} (MIT OR GPL-2.0+) */ x", "gpl-2.0,gpl-2.0+,mit", 1.0),
+            (f"{tag} MIT. See the file", "mit", 1.0), (f"{tag} MIT AND (", "mit", 1.0), (f"{tag} -->", "", 0.5),
+            (f"{tag} MIT\nUnder the Affero General Public License", "agpl,gpl,mit", 0.2)]:
+        found = licences.scan_text(text, automaton)
+        assert (found[5], found[6]) == (labels, score), text
+
+
 def test_control_strings_survive_formatting(spark):
     draw = random.Random(6)
     for _ in range(20_000):  # made-up texts full of template marks
