@@ -9,6 +9,7 @@ is checked with the exact weighted similarity of the shingles.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 
@@ -18,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.llm.text import shingle_hashes, text_buffer, without_punctuation, word_hashes
+from paysift.session import checkpoint_root
 from paysift.sources.tables import read_table
 
 SIMILARITY = 0.8
@@ -55,20 +57,28 @@ def _fingerprints(sums: np.ndarray) -> np.ndarray:
 class BenchmarkIndex:
     """Shingles, weights and fingerprints of a set of items.
 
-    A shingle weighs less the more items hold it; shingles of no item weigh 1.
+    A shingle weighs less the more distinct texts of the benchmark hold it. One
+    that no item holds weighs as much as the known ones around it do on average.
+    ``repeated`` gives the shingles that several texts hold and how many do;
+    without it the texts given here are the whole benchmark.
     """
 
-    def __init__(self, ids: list[int], texts: list[str | None]):
+    def __init__(self, ids: list[int], texts: list[str | None], repeated: tuple[np.ndarray, np.ndarray] | None = None):
         words, bounds = _plain_words(pa.array(texts, pa.string()))
         rows = [(i, shingle_hashes(words[a:b])) for i, a, b in zip(ids, bounds[:-1], bounds[1:], strict=True) if b > a]
+        if repeated is None:
+            distinct = {words[a:b].tobytes(): np.unique(shingle_hashes(words[a:b]))
+                        for a, b in zip(bounds[:-1], bounds[1:], strict=True) if b > a}
+            repeated = np.unique(np.concatenate([*distinct.values(), np.zeros(0, np.uint64)]), return_counts=True)
         self.ids = [i for i, _ in rows]
         self.items = [np.unique(s, return_counts=True) for _, s in rows]
         every = np.concatenate([*[u for u, _ in self.items], np.zeros(0, np.uint64)])
-        self.shingles, at, holders = np.unique(every, return_inverse=True, return_counts=True)
-        self.weights = 1 / holders
+        self.shingles, at, items = np.unique(every, return_inverse=True, return_counts=True)
+        self.weights = np.ones(len(self.shingles))
+        self.weights[np.searchsorted(self.shingles, repeated[0])] = 1 / repeated[1]
         # The item lengths in which each shingle occurs, one shingle's behind the other's.
         lengths = np.repeat([len(s) for _, s in rows], [len(u) for u, _ in self.items]).astype(np.int64)
-        self.lengths, self.ends = lengths[np.argsort(at, kind="stable")], np.cumsum(holders)
+        self.lengths, self.ends = lengths[np.argsort(at, kind="stable")], np.cumsum(items)
         self.filter = np.zeros(1 << _FILTER_BITS, bool)
         self.filter[self.shingles >> np.uint64(64 - _FILTER_BITS)] = True
         prints = [_fingerprints(_signs(s, self.weigh(s)).sum(axis=0, keepdims=True)) for _, s in rows]
@@ -87,16 +97,29 @@ class BenchmarkIndex:
         return maybe[self.shingles[at] == shingles[maybe]] if len(self.shingles) else maybe[:0]
 
     def weigh(self, shingles: np.ndarray) -> np.ndarray:
+        """The weights of shingles, 0 for those that no item holds."""
         at = np.minimum(np.searchsorted(self.shingles, shingles), len(self.shingles) - 1)
-        return np.where(self.shingles[at] == shingles, self.weights[at], 1.0)
+        return np.where(self.shingles[at] == shingles, self.weights[at], 0.0)
+
+    def parts(self, shingles: np.ndarray) -> np.ndarray:
+        """What each shingle adds to a window: signs of known ones, signs of others, weight and number of known ones."""
+        weights = self.weigh(shingles)
+        return np.column_stack([_signs(shingles, weights), _signs(shingles, (weights == 0) * 1.0), weights, weights > 0])
 
     def similarity(self, window: np.ndarray, item: int) -> float:
-        """Weighted Jaccard similarity of a window's shingles and an item's, with their counts."""
+        """Weighted Jaccard similarity of a window's shingles and an item's, with their counts.
+
+        What the item does not hold weighs at most as much as its own shingles on average.
+        """
         theirs, their_counts = self.items[item]
         ours, our_counts = np.unique(window, return_counts=True)
         both, a, b = np.intersect1d(ours, theirs, assume_unique=True, return_indices=True)
+        own = (their_counts * self.weigh(theirs)).sum()
+        weights, usual = self.weigh(ours), own / their_counts.sum()
+        foreign = np.where(weights > 0, np.minimum(weights, usual), usual)
+        foreign[a] = weights[a]
         shared = (np.minimum(our_counts[a], their_counts[b]) * self.weigh(both)).sum()
-        total = (our_counts * self.weigh(ours)).sum() + (their_counts * self.weigh(theirs)).sum()
+        total = (our_counts * foreign).sum() + own
         return float(shared / (total - shared))
 
     def find(self, shingles: np.ndarray) -> Iterator[tuple[int, float, int, int]]:
@@ -122,10 +145,11 @@ class BenchmarkIndex:
                 low, high = block[0], block[-1] + width
                 part = shingles[low:high] if high - low <= 8 * 4096 else None
                 if part is None:  # far apart windows: sum each by itself
-                    sums = np.stack([_signs(w := shingles[s:s + width], self.weigh(w)).sum(axis=0) for s in block])
+                    sums = np.stack([self.parts(shingles[s:s + width]).sum(axis=0) for s in block])
                 else:
-                    running = np.cumsum(np.vstack([np.zeros(64), _signs(part, self.weigh(part))]), axis=0)
+                    running = np.cumsum(np.vstack([np.zeros(130), self.parts(part)]), axis=0)
                     sums = running[block - low + width] - running[block - low]
+                sums = sums[:, :64] + sums[:, 64:128] * (sums[:, 128] / sums[:, 129])[:, None]
                 windows = _fingerprints(np.where(np.abs(sums) < 1e-9, 0, sums))
                 close = near[0][windows[:, 0]]
                 for b in range(1, BLOCKS):
@@ -141,6 +165,23 @@ class BenchmarkIndex:
                 yield self.ids[item], value, start, width
 
 
+def _repeated_shingles(items: DataFrame) -> DataFrame:
+    """For each ``scan`` its shingles that several distinct texts of all ``items`` hold, and how many do."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, bounds = _plain_words(batch["text"])
+            for scan, a, b in zip(batch["scan"].to_pylist(), bounds[:-1], bounds[1:], strict=True):
+                shingles = np.unique(shingle_hashes(words[a:b])) if b > a else np.zeros(0, np.uint64)
+                key = hashlib.blake2b(words[a:b].tobytes(), digest_size=16).digest()
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([scan] * len(shingles), pa.int64()), pa.array([key] * len(shingles), pa.binary()),
+                     pa.array(shingles.view(np.int64))], ["scan", "key", "shingle"])
+
+    held = items.select("scan", "text").mapInArrow(cut, "scan long, key binary, shingle long")
+    holders = held.select("key", "shingle").distinct().groupBy("shingle").agg(F.count("*").alias("holders"))
+    return held.select("scan", "shingle").distinct().join(holders.where("holders > 1"), "shingle")
+
+
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
                          id_col: str = "doc_id") -> DataFrame:
     """One row per document and benchmark item it contains, with the similarity and place of the best window.
@@ -154,10 +195,18 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, text_col: str =
     schema = f"_id {source.schema['_id'].dataType.simpleString()}, item_id long, similarity double, first_word long, words long"
     items = benchmark.select(F.col("item_id").cast("long"), F.lower("text").alias("text"))
     scans = max(1, math.ceil(items.count() / ITEMS_AT_ONCE))
-    found = None
+    items = items.withColumn("scan", F.pmod(F.xxhash64("item_id", "text"), F.lit(scans).cast("long")))
+    found = repeated = None
+    if scans > 1:
+        checkpoint_root(spark)
+        repeated = _repeated_shingles(items).checkpoint()
     for scan in range(scans):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(scans)) == scan).toArrow()
-        index = spark.sparkContext.broadcast(BenchmarkIndex(rows["item_id"].to_pylist(), rows["text"].to_pylist()))
+        rows, weights = items.where(F.col("scan") == scan).toArrow(), None
+        if repeated is not None:
+            own = repeated.where(F.col("scan") == scan).toArrow()
+            weights = own["shingle"].to_numpy().view(np.uint64), own["holders"].to_numpy()
+        index = spark.sparkContext.broadcast(
+            BenchmarkIndex(rows["item_id"].to_pylist(), rows["text"].to_pylist(), weights))
 
         def search(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
             for batch in batches:

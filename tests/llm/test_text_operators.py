@@ -79,6 +79,24 @@ def test_benchmark_items_are_found_with_changed_case_and_marks(spark):
     assert decontamination.find_benchmark_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_near_copies_of_repeated_items_are_found_in_one_scan_or_several(spark, monkeypatch):
+    draw = random.Random(6)
+    word = lambda: "".join(draw.choice("abcdefgh") for _ in range(6))
+    item, other = [word() for _ in range(100)], [word() for _ in range(60)]
+    docs = _docs(spark, [(1, " ".join([word() for _ in range(50)] + item[:50] + ["changed"] + item[51:] + other[:20])),
+                         (2, " ".join(item[:50] + other))])
+    rows = [(i, " ".join(item)) for i in range(10)] + [(10, " ".join(item[:30] + other[:30])), (11, " ".join(other))]
+    benchmark = _docs(spark, rows, "item_id long, text string")
+    results = []
+    for at_once in (20_000, 4):
+        monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", at_once)
+        found = decontamination.find_benchmark_items(docs, benchmark).collect()
+        results.append({(r.doc_id, r.item_id): round(r.similarity, 9) for r in found})
+    assert results[0] == results[1]
+    assert set(results[0]) == {(1, i) for i in range(10)} | {(2, 11)}
+    assert results[0][1, 0] > 0.88
+
+
 def test_fingerprint_blocks_reach_every_item_within_the_radius():
     rng = np.random.default_rng(5)
     for _ in range(500):
