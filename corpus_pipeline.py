@@ -22,14 +22,28 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters or without a language that is more likely than not."""
-    found = language.identify_languages(language.document_evidence(docs), language.train_languages(docs), ("doc_id",))
+    """Drop documents without letters or without a language that is more likely than not.
+
+    Where no document with letters declares a language there is nothing to learn
+    from, and all that have letters stay.
+    """
+    model = language.train_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify_languages(language.document_evidence(docs), model, ("doc_id",))
     return _without(docs, found.where(~F.col("accepted")))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that score as toxic under a model trained on the labelled ones."""
-    model = toxicity.train_toxicity(toxicity.training_rows(docs, read_table(spark, data_dir, "labels")))
+    """Drop documents that score as toxic under a model trained on the labelled ones.
+
+    Unless the labelled documents hold both toxic and other ones there is nothing
+    to learn from, and all documents stay.
+    """
+    examples = toxicity.training_rows(docs, read_table(spark, data_dir, "labels"))
+    if examples.select("toxic").distinct().count() < 2:
+        return docs
+    model = toxicity.train_toxicity(examples)
     scored = toxicity.score_toxicity(docs, model, keep=tuple(docs.columns), score_col="_toxicity")
     return scored.where(F.col("_toxicity") < toxicity.THRESHOLD).drop("_toxicity")
 
