@@ -32,6 +32,9 @@ RADIUS = BLOCKS * (BLOCK_DISTANCE + 1) - 1
 # Benchmark items held in memory at once; a larger benchmark takes several scans.
 ITEMS_AT_ONCE = 20_000
 
+# Windows whose sums are held in memory at once.
+BLOCK_WINDOWS = 1_024
+
 _FILTER_BITS = 22
 _BITS = np.arange(64, dtype=np.uint64)
 _POPCOUNT = np.array([bin(i).count("1") for i in range(256)], np.uint8)
@@ -139,11 +142,11 @@ class BenchmarkIndex:
             np.add.at(steps, known + 1, -1)
             starts = np.flatnonzero(np.cumsum(steps)[:len(shingles) - width + 1])
             best: dict[int, tuple[float, int]] = {}
-            for block in np.split(starts, range(4096, len(starts), 4096)):
+            for block in np.split(starts, range(BLOCK_WINDOWS, len(starts), BLOCK_WINDOWS)):
                 if not len(block):
                     continue
                 low, high = block[0], block[-1] + width
-                part = shingles[low:high] if high - low <= 8 * 4096 else None
+                part = shingles[low:high] if high - low <= 8 * BLOCK_WINDOWS else None
                 if part is None:  # far apart windows: sum each by itself
                     sums = np.stack([self.parts(shingles[s:s + width]).sum(axis=0) for s in block])
                 else:
