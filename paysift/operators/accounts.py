@@ -1,108 +1,86 @@
-"""A stored per-account feature table that is updated by key.
-
-Accounts are kept as additive partials (row count, amount sum and count,
-maximum, type counts, zero-balance starts), partitioned into hash buckets
-of the account name. An update rewrites only the buckets holding accounts
-that changed: new partials are combined with the stored ones of those
-buckets, staged under the checkpoint folder, then written back with dynamic
-partition overwrite, so untouched buckets are never read or written.
+"""Stored per-account features that are updated by account.
+
+Accounts are kept as parts that add up (row count, amount sum and count, maximum,
+type counts, zero-balance starts). An update writes new rows for the accounts that
+changed and nothing else; of an account's rows the latest version counts. From
+time to time all accounts are written once more, so that reading stays cheap.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysift.functions.joins import join_small
 from paysift.operators.features import account_partials, finish_accounts
-from paysift.session import checkpoint_root
-
-DEFAULT_BUCKETS = 64
-PARTIAL_COLUMNS = ["name_orig", "tx_count", "amount_sum", "amount_count", "max_amount", "transfer_count",
-                   "cashout_count", "zero_balance_starts"]
+from paysift.sources.committed import CommittedTable
 
+PARTIALS = {
+    "name_orig": "string", "tx_count": "bigint", "amount_sum": "decimal(38,2)", "amount_count": "bigint",
+    "max_amount": "decimal(18,2)", "transfer_count": "bigint", "cashout_count": "bigint", "zero_balance_starts": "bigint",
+}
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64(F.coalesce(F.col("name_orig"), F.lit("\u0000null"))), F.lit(buckets)).cast("int")
+# Updates after which all accounts are written anew.
+UPDATES_PER_REWRITE = 30
 
 
 def combine_partials(parts: DataFrame) -> DataFrame:
-    """Add partials of the same account (sums and counts add, maxima take the larger)."""
-    return parts.groupBy("name_orig").agg(
-        F.sum("tx_count").alias("tx_count"),
-        F.sum("amount_sum").cast("decimal(38,2)").alias("amount_sum"),
-        F.sum("amount_count").alias("amount_count"),
-        F.max("max_amount").alias("max_amount"),
-        F.sum("transfer_count").alias("transfer_count"),
-        F.sum("cashout_count").alias("cashout_count"),
-        F.sum("zero_balance_starts").alias("zero_balance_starts"))
+    """Add up the partials of each account; maxima take the larger."""
+    sums = [F.max(c) if c == "max_amount" else F.sum(c) for c in PARTIALS if c != "name_orig"]
+    return _typed(parts.groupBy("name_orig").agg(*[s.alias(c) for s, c in zip(sums, list(PARTIALS)[1:], strict=True)]))
 
 
 def _typed(parts: DataFrame) -> DataFrame:
-    return parts.select(
-        "name_orig", F.col("tx_count").cast("long"), F.col("amount_sum").cast("decimal(38,2)"),
-        F.col("amount_count").cast("long"), F.col("max_amount").cast("decimal(18,2)"),
-        F.col("transfer_count").cast("long"), F.col("cashout_count").cast("long"),
-        F.col("zero_balance_starts").cast("long"))
+    return parts.select(*[F.col(c).cast(t).alias(c) for c, t in PARTIALS.items()])
 
 
 class AccountStore:
-    """Per-account partials at ``path``, bucketed by account name."""
+    """Per-account partials at ``path``; one job may update them at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = DEFAULT_BUCKETS):
-        self.spark = spark
-        self.path = path
-        self.buckets = buckets
+    def __init__(self, spark: SparkSession, path: str, updates_per_rewrite: int = UPDATES_PER_REWRITE):
+        schema = ", ".join(f"{c} {t}" for c, t in PARTIALS.items()) + ", version bigint"
+        self.table = CommittedTable(spark, path, schema)
+        self.updates_per_rewrite = updates_per_rewrite
 
     def exists(self) -> bool:
-        try:
-            self.spark.read.parquet(self.path).schema
-            return True
-        except Exception:
-            return False
+        return bool(self.table.live_parts())
 
     def partials(self) -> DataFrame:
-        return self.spark.read.parquet(self.path)
+        """The latest version of each account."""
+        columns = list(PARTIALS)[1:]
+        latest = F.max_by(F.struct(*columns), "version").alias("latest")
+        return self.table.read().groupBy("name_orig").agg(latest).select("name_orig", "latest.*")
 
     def features(self) -> DataFrame:
         """The published account features."""
-        return finish_accounts(self.partials().drop("bucket"))
+        return finish_accounts(self.partials())
+
+    def merged_files(self) -> DataFrame:
+        """``file_name`` of every file whose rows are in the store."""
+        return self.table.keys().withColumnRenamed("key", "file_name")
 
     def initialize(self, transactions: DataFrame) -> None:
         """Build the store from all transactions (one aggregation)."""
-        parts = _typed(account_partials(transactions).select(*PARTIAL_COLUMNS))
-        parts.withColumn("bucket", _bucket(self.buckets)).write.mode("overwrite") \
-            .partitionBy("bucket").parquet(self.path)
-
-    def _rewrite(self, changed: DataFrame) -> None:
-        """Write rows of the touched buckets (all accounts of each such bucket) back in place."""
-        stage = f"{checkpoint_root(self.spark)}/paysift/stage-{uuid.uuid4().hex[:12]}"
-        changed.write.mode("errorifexists").parquet(stage)
-        staged = self.spark.read.parquet(stage)
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("bucket").parquet(self.path)
-
-    def add(self, new_partials: DataFrame) -> None:
-        """Add new rows' partials to the stored accounts (a merge of increments)."""
-        delta = _typed(new_partials.select(*PARTIAL_COLUMNS)).withColumn("bucket", _bucket(self.buckets)).cache()
-        touched = [r.bucket for r in delta.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        stored = self.partials().where(F.col("bucket").isin(touched))
-        merged = combine_partials(stored.drop("bucket").unionByName(delta.drop("bucket")))
-        self._rewrite(_typed(merged).withColumn("bucket", _bucket(self.buckets)))
-        delta.unpersist()
+        self._write(_typed(account_partials(transactions)), replace=True)
+
+    def add(self, new_partials: DataFrame, files: DataFrame | None = None) -> None:
+        """Add the partials of new rows to their accounts.
+
+        ``files`` (one column, ``file_name``) are recorded as merged by the same
+        commit that makes the new totals visible.
+        """
+        new = _typed(new_partials).checkpoint()
+        stored = join_small(self.partials(), new.select("name_orig"), ["name_orig"], "left_semi")
+        self._write(combine_partials(stored.unionByName(new)), files)
 
     def put(self, totals: DataFrame) -> None:
-        """Replace the stored partials of the given accounts by these totals (an upsert)."""
-        rows = _typed(totals.select(*PARTIAL_COLUMNS)).withColumn("bucket", _bucket(self.buckets)).cache()
-        touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        if self.exists():
-            stored = self.partials().where(F.col("bucket").isin(touched))
-            kept = stored.join(rows.select("name_orig"), stored["name_orig"].eqNullSafe(rows["name_orig"]),
-                               "left_anti")
-            rows = kept.unionByName(rows)
-        self._rewrite(rows)
+        """Replace the stored partials of the given accounts."""
+        self._write(_typed(totals))
+
+    def _write(self, rows: DataFrame, files: DataFrame | None = None, replace: bool = False) -> None:
+        parts = self.table.live_parts()
+        version = max((number for _, number, _ in parts), default=0) + 1
+        self.table.write(rows.withColumn("version", F.lit(version).cast("long")), replace=replace,
+                         keys=None if files is None else files.select(F.col("file_name").alias("key")))
+        if not replace and len(parts) >= self.updates_per_rewrite:
+            self._write(self.partials(), replace=True)

@@ -7,6 +7,7 @@ selections reach the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from paysift import schemas
@@ -34,15 +35,24 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], TABLE_SCHEMAS[name])
 
 
+def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing is there; any other failure is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def ensure_table(spark: SparkSession, path: str, name: str) -> None:
     """Create an empty Parquet table with the fixed schema if none exists at ``path``."""
-    try:
-        spark.read.parquet(path).schema
-    except Exception:
+    if read_if_present(spark, path, TABLE_SCHEMAS[name]) is None:
         empty_table(spark, name).write.mode("append").parquet(path)
 
 
 def read_or_empty(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The stored table at ``path``, created empty if it is not there yet."""
     ensure_table(spark, path, name)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
 
