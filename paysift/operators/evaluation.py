@@ -9,7 +9,7 @@ task holds a whole group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysift.functions.joins import join_small
@@ -221,3 +221,31 @@ def confusion_at(scores: DataFrame, threshold: float = 0.5) -> DataFrame:
                     safe_ratio(tp, tp + fp).alias("precision"),
                     safe_ratio(tp, tp + fn).alias("recall"),
                     safe_ratio(2 * tp, 2 * tp + fp + fn).alias("f1"))
+
+
+def score_drift(predictions: DataFrame) -> DataFrame:
+    """Per model version and day, how far its scores have moved from those of all earlier days.
+
+    ``drift`` is the largest difference between the shares of scores at or below any
+    value, null on a version's first day. Scores are counted by value first, and stored
+    scores have four decimals, so a version has at most 10,001 rows for each day.
+    """
+    days = predictions.withColumn("day", F.to_date("scored_at"))
+    figures = days.groupBy("model_version", "day").agg(
+        F.count("*").alias("scores"), (F.sum("fraud_probability").cast("double") / F.count("*")).alias("mean_score"),
+        (F.count_if("is_fraud") / F.count("*")).alias("flagged_rate"))
+    earlier = Window.partitionBy("model_version").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    figures = figures.withColumn("scores_before", F.sum("scores").over(earlier))
+
+    counted = days.groupBy("model_version", "day", "fraud_probability").agg(F.count("*").alias("n"))
+    values = counted.select("model_version", "fraud_probability").distinct()
+    # Every value of a version on each of its days, also where no score has it.
+    grid = join_small(values, figures.select("model_version", "day", "scores", "scores_before"), ["model_version"])
+    grid = grid.join(counted, ["model_version", "day", "fraud_probability"], "left")
+    up_to = Window.partitionBy("model_version", "day").orderBy("fraud_probability")
+    before = Window.partitionBy("model_version", "fraud_probability").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    grid = grid.withColumn("at_most", F.coalesce(F.sum("n").over(up_to), F.lit(0)))
+    apart = F.abs(F.col("at_most") / F.col("scores") - F.sum("at_most").over(before) / F.col("scores_before"))
+    drift = grid.select("model_version", "day", apart.alias("apart")).groupBy("model_version", "day").agg(F.max("apart").alias("drift"))
+    return join_small(figures.drop("scores_before"), drift, ["model_version", "day"]).select(
+        "model_version", "day", "scores", "mean_score", "flagged_rate", "drift")

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from paysift.functions.joins import join_small
 from paysift.schemas import ALGORITHM_PRIORITY
+from paysift.sources.tables import read_if_present
 
 PROMOTIONS = T.StructType([
     T.StructField("run_id", T.StringType()),
@@ -112,6 +113,16 @@ def model_version(algorithm_prefix: str, run_id: str) -> str:
     return f"{algorithm_prefix}_{run_id}"
 
 
+def record_promotions(spark: SparkSession, runs: DataFrame, path: str) -> DataFrame:
+    """Append the promotions that the registry implies and ``path`` lacks; returns all recorded ones."""
+    recorded = read_if_present(spark, path, PROMOTIONS)
+    new = promotions_from_registry(runs)
+    if recorded is not None:
+        new = new.join(recorded, PROMOTIONS.fieldNames(), "left_anti")
+    new.coalesce(1).write.mode("append").parquet(path)
+    return spark.read.schema(PROMOTIONS).parquet(path)
+
+
 def append_promotion(spark: SparkSession, path: str, run_id: str, algorithm: str, trained_at,
                      promoted_at) -> None:
     """Record a promotion, after the model it names has been stored."""

@@ -64,6 +64,11 @@ def threshold_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.threshold_analysis(_pairs(spark, data_dir), target=0.98)
 
 
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily distance of each model version's scores from all it gave before."""
+    return ops.score_drift(read_table(spark, data_dir, "predictions"))
+
+
 # Reference SQL over the stored tables, for checking the queries above.
 _SCORE_COUNTS = """
 WITH pairs AS (
@@ -180,3 +185,21 @@ SELECT model_version, source, scored, labelled, tp, fp, fn, tn,
             ELSE CAST((2 * tp * 20000 + (2 * tp + fp + fn)) // (2 * (2 * tp + fp + fn)) AS DOUBLE) / 10000 END AS f1
 FROM c
 """
+
+SCORE_DRIFT_SQL = """
+WITH p AS (SELECT model_version, CAST(scored_at AS DATE) AS day, fraud_probability AS v, is_fraud FROM predictions),
+days AS (
+  SELECT model_version, day, COUNT(*) AS scores, CAST(SUM(v) AS DOUBLE) / COUNT(*) AS mean_score,
+         COUNT(*) FILTER (is_fraud) / COUNT(*) AS flagged_rate
+  FROM p GROUP BY 1, 2
+), apart AS (
+  SELECT d.model_version, d.day, x.v,
+         COUNT(*) FILTER (p.day = d.day AND p.v <= x.v) / COUNT(*) FILTER (p.day = d.day)
+         - COUNT(*) FILTER (p.day < d.day AND p.v <= x.v) / NULLIF(COUNT(*) FILTER (p.day < d.day), 0) AS difference
+  FROM days d JOIN (SELECT DISTINCT model_version, v FROM p) x USING (model_version) JOIN p USING (model_version)
+  GROUP BY 1, 2, 3
+)
+SELECT d.*, a.drift
+FROM days d JOIN (SELECT model_version, day, MAX(ABS(difference)) AS drift FROM apart GROUP BY 1, 2) a
+  USING (model_version, day)
+"""

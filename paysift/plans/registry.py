@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from paysift.operators import predictions as pred_ops
 from paysift.operators import registry as ops
+from paysift.session import work_dir
 from paysift.sources.tables import read_table
 
 
@@ -14,9 +15,11 @@ def select_champion(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.select_champion(read_table(spark, data_dir, "model_runs"))
 
 
-def promote_champion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registry rows with the champion flag of the latest promotion."""
-    return ops.promote_champion(read_table(spark, data_dir, "model_runs"))
+def promote_champion(spark: SparkSession, data_dir: str, promotions: str | None = None) -> DataFrame:
+    """Record the promotions that are due, then flag the champion that the latest one names."""
+    runs = read_table(spark, data_dir, "model_runs")
+    recorded = ops.record_promotions(spark, runs, promotions or f"{work_dir(spark, 'registry')}/promotions")
+    return ops.promote_champion(runs, recorded)
 
 
 def current_champion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 from decimal import Decimal as D
 
+import pytest
+
+import feature_reference as reference
 from paysift.operators import features as ops
 from paysift.plans import features as plans
 from paysift import schemas
@@ -63,21 +66,18 @@ def test_account_features_mean_rounds_half_up(spark):
     assert out.zero_balance_starts == 2 and out.tx_count == 3
 
 
-def test_account_features_matches_sql(spark, sf001):
-    assert_matches(plans.account_features(spark, sf001), plans.ACCOUNT_FEATURES_SQL, sf001)
-    assert spark.table("v_account_features").count() > 0
-
-
-def test_transaction_features_matches_sql(spark, sf001):
-    assert_matches(plans.transaction_features(spark, sf001), plans.TRANSACTION_FEATURES_SQL, sf001)
-    assert spark.table("v_features").count() > 0
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_features_match_plain_python(spark, request, folder):
+    data = request.getfixturevalue(folder)
+    payments = [r.asDict() for r in spark.read.parquet(f"{data}/transactions.parquet").collect()]
+    accounts = plans.account_features(spark, data).collect()
+    assert {r.name_orig: tuple(r) for r in accounts} == reference.account_features(payments)
+    found = plans.transaction_features(spark, data).collect()
+    # The last eight columns are derived, but for the label at the end.
+    assert {r.txn_id: tuple(r)[8:-1] for r in found} == reference.transaction_features(payments)
+    assert spark.table("v_account_features").count() == len(accounts) and spark.table("v_features").count() == len(found)
 
 
 def test_serving_and_cold_start_match_sql(spark, sf001):
     assert_matches(plans.serving_features(spark, sf001), plans.SERVING_FEATURES_SQL, sf001)
     assert_matches(plans.cold_start_features(spark, sf001), plans.COLD_START_FEATURES_SQL, sf001)
-
-
-def test_features_on_odd_rows(spark, odd):
-    assert_matches(plans.account_features(spark, odd), plans.ACCOUNT_FEATURES_SQL, odd)
-    assert_matches(plans.transaction_features(spark, odd), plans.TRANSACTION_FEATURES_SQL, odd)

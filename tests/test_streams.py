@@ -1,14 +1,10 @@
-import duckdb
-from pyspark.sql import functions as F
-
 from paysift.plans import accounts as account_plans
-from paysift.plans import features as feature_plans
 from paysift.session import work_dir
 from paysift.streaming import accounts as account_stream
 from paysift.streaming import ingest as ingest_stream
 
+import feature_reference as reference
 import landing_reference as ref
-from oracle import assert_matches, duck
 
 
 def _new_rows(spark, data):
@@ -31,18 +27,9 @@ def test_merge_account_features(spark, sf001):
     got = account_plans.merge_account_features(spark, sf001, root=root)
     new = _new_rows(spark, sf001)
     assert new, "the data should hold accepted pending files"
-    con = duck(sf001)
-    con.execute("CREATE TABLE extra (name_orig VARCHAR, type VARCHAR, amount DECIMAL(18,2), old_balance_orig DECIMAL(18,2))")
-    con.executemany("INSERT INTO extra VALUES (?, ?, ?, ?)",
-                    [(r["name_orig"], r["type"], r["amount"], r["old_balance_orig"]) for r in new])
-    sql = feature_plans.ACCOUNT_FEATURES_SQL.replace(
-        "FROM transactions", "FROM (SELECT name_orig, type, amount, old_balance_orig FROM transactions "
-                             "UNION ALL SELECT * FROM extra)")
-    expected = con.execute(sql).fetchall()
+    stored = [r.asDict() for r in spark.read.parquet(f"{sf001}/transactions.parquet").collect()]
     rows = {r.name_orig: tuple(r) for r in got.collect()}
-    assert len(rows) == len(expected)
-    for e in expected:
-        assert rows[e[0]] == tuple(e), (rows[e[0]], e)
+    assert rows == reference.account_features(stored + new)
     # a rerun with the same files changes nothing
     again = account_plans.merge_account_features(spark, sf001, root=root)
     assert sorted(map(tuple, again.collect()), key=str) == sorted(rows.values(), key=str)
@@ -51,10 +38,12 @@ def test_merge_account_features(spark, sf001):
 def test_stream_account_features_equals_batch(spark, sf001):
     root = work_dir(spark, "acct-stream-test")
     out = account_stream.stream_account_features(spark, sf001, root=root)
-    assert_matches(out, feature_plans.ACCOUNT_FEATURES_SQL, sf001)
+    stored = [r.asDict() for r in spark.read.parquet(f"{sf001}/transactions.parquet").collect()]
+    expected = reference.account_features(stored)
+    assert {r.name_orig: tuple(r) for r in out.collect()} == expected
     # restarting on the same checkpoint reads nothing new and counts no row twice
     again = account_stream.stream_account_features(spark, sf001, root=root)
-    assert_matches(again, feature_plans.ACCOUNT_FEATURES_SQL, sf001)
+    assert {r.name_orig: tuple(r) for r in again.collect()} == expected
 
 
 def test_stream_ingest_equals_batch_rules(spark, sf001):
