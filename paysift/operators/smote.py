@@ -29,7 +29,7 @@ def _unit_interval(seed: int, purpose: str, *cols: str):
 
 
 def smote(rows: DataFrame, features: list[str], label: str = "is_fraud", id_col: str = "txn_id",
-          k: int = 5, seed: int = 42, grid_cols: list[str] | None = None,
+          k: int = 5, seed: int = 42,
           neighbours: DataFrame | None = None) -> DataFrame:
     """Synthetic minority rows: (parent_<id>, neighbour_<id>, features..., label = 1).
 
@@ -51,7 +51,7 @@ def smote(rows: DataFrame, features: list[str], label: str = "is_fraud", id_col:
     if m <= k:
         raise ValueError(f"oversampling needs more than {k} minority rows, got {m}")
     if neighbours is None:
-        neighbours = nearest_neighbours(minority, id_col, features, k, grid_cols).checkpoint()
+        neighbours = nearest_neighbours(minority, id_col, features, k).checkpoint()
     per_parent, extra = divmod(wanted, m)
     quota = minority.withColumn("_extra", F.lit(extra))
     ranked = hash_rank(quota, [], seed, "smote_parent", [id_col])

@@ -36,10 +36,6 @@ from paysift.schemas import SERVING_FEATURES
 from paysift.session import checkpoint_root
 
 LABEL = "is_fraud"
-# Features with large values, used as the neighbour-search grid for oversampling.
-MONEY_FEATURES = ("balance_diff_orig", "new_balance_dest", "amount", "old_balance_orig", "new_balance_orig",
-                  "old_balance_dest", "balance_diff_dest")
-
 # Memory per task for a forest's split statistics. A hundred trees of depth
 # ten have tens of thousands of open nodes at the deep levels, and each task
 # holds statistics for as many of them as fit here; concurrent fold fits
@@ -150,8 +146,7 @@ def fit(cand: Candidate, train: DataFrame, seed: int = 42):
     feats = list(cand.features)
     data = train.select("txn_id", *feats, LABEL)
     if cand.oversample:
-        grid = [c for c in feats if c in MONEY_FEATURES]
-        synth = smote(data, feats, LABEL, "txn_id", 5, seed, grid)
+        synth = smote(data, feats, LABEL, "txn_id", 5, seed)
         data = data.unionByName(synth.select(F.col("parent_txn_id").alias("txn_id"), *feats, LABEL))
     data, weight_col = _with_weights(cand, data)
     assembler = VectorAssembler(inputCols=feats, outputCol="features")

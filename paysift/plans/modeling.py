@@ -12,8 +12,6 @@ from paysift.schemas import SERVING_FEATURES
 from paysift.session import checkpoint_root
 from paysift.sources.tables import read_table
 
-# Large-valued serving features used for the neighbour-search grid.
-GRID_FEATURES = ["balance_diff_orig", "new_balance_dest", "amount"]
 SEED = 42
 
 
@@ -28,11 +26,11 @@ def minority_nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame
     """For every fraud row, its five nearest other fraud rows in the serving feature space."""
     checkpoint_root(spark)
     fraud = serving_rows(read_table(spark, data_dir, "transactions")).where(F.col("is_fraud") == 1)
-    return nearest_neighbours(fraud, "txn_id", list(SERVING_FEATURES), 5, GRID_FEATURES)
+    return nearest_neighbours(fraud, "txn_id", list(SERVING_FEATURES), 5)
 
 
 def smote_oversample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synthetic fraud rows balancing the classes of the scorable transactions."""
     checkpoint_root(spark)
     rows = serving_rows(read_table(spark, data_dir, "transactions"))
-    return smote(rows, list(SERVING_FEATURES), "is_fraud", "txn_id", 5, SEED, GRID_FEATURES)
+    return smote(rows, list(SERVING_FEATURES), "is_fraud", "txn_id", 5, SEED)

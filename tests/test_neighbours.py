@@ -2,6 +2,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from paysift.operators import neighbours
 from paysift.operators.neighbours import nearest_neighbours
 from paysift.operators.smote import smote
 from paysift.plans import modeling
@@ -22,16 +23,19 @@ def brute(points, k):
     return out
 
 
-def run(spark, points, k=5, **kw):
+def run(spark, points, k=5):
     checkpoint_root(spark)
     df = spark.createDataFrame(points, "txn_id long, " + ", ".join(f"{c} double" for c in COLS))
     got = {}
-    for r in nearest_neighbours(df, "txn_id", COLS, k, modeling.GRID_FEATURES, **kw).collect():
+    for r in nearest_neighbours(df, "txn_id", COLS, k).collect():
         got.setdefault(r.txn_id, []).append((r.rank, r.neighbour_txn_id, r.distance))
     return {pid: [(n, d) for _, n, d in sorted(v)] for pid, v in got.items()}
 
 
-def test_matches_brute_force_with_duplicates(spark):
+@pytest.mark.parametrize("cell_points", [neighbours.CELL_POINTS, 8])
+def test_matches_brute_force_with_duplicates(spark, monkeypatch, cell_points):
+    monkeypatch.setattr(neighbours, "CELL_POINTS", cell_points)
+    monkeypatch.setattr(neighbours, "VISITORS", 10 * cell_points)
     rng = np.random.default_rng(3)
     pts = []
     for i in range(300):
@@ -49,6 +53,23 @@ def test_matches_brute_force_with_duplicates(spark):
         assert [d for _, d in got[pid]] == pytest.approx([d for _, d in exp])
 
 
+def test_extreme_values_barely_change_the_compared_pairs(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL_POINTS", 20)
+    rng = np.random.default_rng(9)
+    rows = [(i, [float(x) for x in rng.lognormal(7, 1, 2)]) for i in range(2_000)]
+
+    def compared(extra):
+        table = spark.createDataFrame([(*x, [i]) for i, x in rows + extra], "a double, b double, ids array<long>")
+        placed = neighbours.place_in_cells(table, ["a", "b"])
+        sizes = {r.cell: r["count"] for r in placed.groupBy("cell").count().collect()}
+        visits = neighbours.cell_visits(neighbours.nearest_in_cell(placed, ["a", "b"], 6), ["a", "b"])
+        return sum(n * n for n in sizes.values()) + sum(sizes[r.cell] for r in visits.collect())
+
+    usual = compared([])
+    assert usual < 2_000**2 / 10
+    assert compared([(9_999, [1e12, 1.0])]) < 1.1 * usual
+
+
 def test_fewer_points_than_k(spark):
     pts = [(1, 1.0, 0.0, 2.0, 1.0, 1.0), (2, 5.0, 1.0, 2.0, 5.0, 1.0), (3, 1.0, 0.0, 2.0, 1.0, 1.0)]
     got = run(spark, pts)
