@@ -11,13 +11,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paysift.functions import features as fx
 from paysift.operators import registry
 from paysift.operators.training import load_bundle, positive_score
-from paysift.schemas import FULL_FEATURES
+from paysift.schemas import FULL_FEATURES, PREDICTIONS
+from paysift.sources.committed import CommittedTable
 
 DEFAULT_THRESHOLD = 0.5
 
@@ -25,6 +28,28 @@ PREDICTION_COLUMNS = ["txn_id", "type", "amount", "old_balance_orig", "new_balan
                       "new_balance_dest", "fraud_probability", "is_fraud", "threshold_used", "model_version",
                       "source", "scored_at"]
 
+# Sources of predictions, which share one table: those of a batch run replace the last run's, online ones add up.
+BATCH, ONLINE = "batch", "api"
+
+
+def predictions_table(spark: SparkSession, path: str) -> CommittedTable:
+    """The table at ``path`` that batch and online scoring write to; rows scored online have a ``request_id``."""
+    fields = [f for f in PREDICTIONS.fields if f.name != "prediction_id"]
+    return CommittedTable(spark, path, T.StructType([T.StructField("request_id", T.LongType()), *fields]))
+
+
+def as_predictions(scored: DataFrame, table: CommittedTable) -> DataFrame:
+    """Scored rows in the form in which predictions are stored; numbers too large for their column become null."""
+    def stored(field: T.StructField):
+        if field.name not in scored.columns:
+            return F.lit(None).cast(field.dataType).alias(field.name)
+        value = F.col(field.name)
+        if isinstance(field.dataType, T.DecimalType):
+            value = F.round(value.try_cast("decimal(38,10)"), field.dataType.scale)
+        return value.try_cast(field.dataType).alias(field.name)
+
+    return scored.select(*[stored(f) for f in table.schema.fields])
+
 
 def _now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
@@ -54,15 +79,18 @@ def model_inputs(rows: DataFrame, features, cold_start: bool = False) -> DataFra
     return out.withColumn("_complete", fx.all_not_null([f"_in_{c}" for c in inputs]) & fx.is_scorable())
 
 
+def input_frame(inputs: DataFrame, features, keep=()) -> DataFrame:
+    """The columns that a stored pipeline reads, under its own names, beside the kept ones."""
+    return inputs.select(*keep, "type", *[F.col(f"_in_{c}").alias(c) for c in features if c != "type_code"])
+
+
 def apply_model(model: PipelineModel, inputs: DataFrame, features, keep: list[str], threshold: float,
                 model_version: str, scored_at, source: str) -> DataFrame:
     """Probability, rounded score and decision for complete input rows, with ``keep`` columns carried.
 
     The decision compares the unrounded probability with the threshold.
     """
-    names = [c for c in features if c != "type_code"]
-    frame = inputs.select(*[F.col(c).alias(f"_keep_{c}") for c in keep], "type",
-                          *[F.col(f"_in_{c}").alias(c) for c in names])
+    frame = input_frame(inputs, features, [F.col(c).alias(f"_keep_{c}") for c in keep])
     scored = positive_score(model.transform(frame))
     prob = F.least(F.greatest(F.col("score"), F.lit(0.0)), F.lit(1.0))
     return scored.select(
@@ -93,22 +121,22 @@ def load_champion(spark: SparkSession, runs: DataFrame, promotions: DataFrame |
     return champ, model, meta
 
 
-def batch_score(spark: SparkSession, transactions: DataFrame, runs: DataFrame, predictions_path: str,
+def batch_score(spark: SparkSession, transactions: DataFrame, runs: DataFrame, predictions: CommittedTable,
                 rejects_path: str, promotions: DataFrame | None = None, threshold: float | None = None,
                 scored_at=None) -> DataFrame:
     """Score every scorable transaction with the champion and replace the batch predictions.
 
     The champion is loaded once. Rows with a missing input are written to
-    ``rejects_path``. Predictions are a table partitioned by ``source``; only
-    the ``batch`` partition is replaced (in one job), online rows stay.
+    ``rejects_path``. The new batch predictions take the place of the old ones all
+    at once, also where there is nothing to score; online ones stay.
     """
     champ, model, meta = load_champion(spark, runs, promotions)
     return score_and_write(spark, transactions, model, list(meta.features), choose_threshold(threshold, meta.threshold),
-                           champ.model_version, predictions_path, rejects_path, scored_at or _now())
+                           champ.model_version, predictions, rejects_path, scored_at or _now())
 
 
 def score_and_write(spark: SparkSession, transactions: DataFrame, model: PipelineModel, features,
-                    threshold: float, model_version: str, predictions_path: str, rejects_path: str,
+                    threshold: float, model_version: str, predictions: CommittedTable, rejects_path: str,
                     scored_at, cold_start: bool = False) -> DataFrame:
     inputs = model_inputs(transactions.where(fx.is_scorable()), features, cold_start).cache()
     inputs.where(~F.col("_complete")).select(
@@ -116,14 +144,13 @@ def score_and_write(spark: SparkSession, transactions: DataFrame, model: Pipelin
         F.lit("missing model input").alias("reason")).write.mode("overwrite").parquet(rejects_path)
     keep = ["txn_id", "type", "amount", "old_balance_orig", "new_balance_orig", "old_balance_dest", "new_balance_dest"]
     scored = apply_model(model, inputs.where("_complete"), features, keep, threshold, model_version, scored_at,
-                         "batch")
-    (scored.select(*PREDICTION_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source").parquet(predictions_path))
+                         BATCH)
+    predictions.write(as_predictions(scored, predictions), BATCH, replace=True)
     inputs.unpersist()
-    return spark.read.parquet(predictions_path).where(F.col("source") == "batch").select(*PREDICTION_COLUMNS)
+    return predictions.read(BATCH).select(*PREDICTION_COLUMNS)
 
 
-def batch_score_cold_start(spark: SparkSession, transactions: DataFrame, runs: DataFrame, predictions_path: str,
+def batch_score_cold_start(spark: SparkSession, transactions: DataFrame, runs: DataFrame, predictions: CommittedTable,
                            rejects_path: str, threshold: float | None = None, scored_at=None) -> DataFrame:
     """Score with the latest boosted model on thirteen features, history set to cold-start constants."""
     latest = registry.latest_of_algorithm(runs, "xgboost").first()
@@ -132,27 +159,24 @@ def batch_score_cold_start(spark: SparkSession, transactions: DataFrame, runs: D
     model, meta = load_bundle(spark, latest.model_path)
     features = list(meta.features) if meta.features else list(FULL_FEATURES)
     return score_and_write(spark, transactions, model, features, choose_threshold(threshold, meta.threshold),
-                           latest.model_version, predictions_path, rejects_path, scored_at or _now(),
+                           latest.model_version, predictions, rejects_path, scored_at or _now(),
                            cold_start=True)
 
 
-def feature_importances(model: PipelineModel, features) -> DataFrame:
+def feature_importances(model: PipelineModel, features, rows: DataFrame) -> DataFrame:
     """Normalised importances of a bundle's classifier, named by the bundle's own feature list.
 
-    Tree models report split importances; a linear model reports the
-    absolute coefficients, normalised to sum to one.
+    Tree models report split importances. A linear model reports the size of its
+    coefficients times how far each feature varies over ``rows`` (transactions), so
+    that features in large units are not taken for unimportant ones.
     """
-    clf = model.stages[-1]
-    spark = SparkSession.getActiveSession()
-    if hasattr(clf, "featureImportances"):
-        values = clf.featureImportances.toArray().tolist()
-        method = "split_importance"
+    classifier = model.stages[-1]
+    if hasattr(classifier, "featureImportances"):
+        values, method = classifier.featureImportances.toArray(), "split_importance"
     else:
-        coefs = [abs(v) for v in clf.coefficients.toArray().tolist()]
-        total = sum(coefs) or 1.0
-        values = [v / total for v in coefs]
-        method = "abs_coefficient"
-    rows = sorted(zip(features, values), key=lambda r: -r[1])
-    return spark.createDataFrame([(f, float(v), method) for f, v in rows],
-                                 "feature string, importance double, method string")
-
+        inputs = input_frame(model_inputs(rows, features).where("_complete"), features)
+        spread = PipelineModel(model.stages[:-1]).transform(inputs).agg(Summarizer.std(F.col("features")).alias("std")).first()["std"]
+        values, method = abs(classifier.coefficients.toArray() * spread.toArray()), "scaled_coefficient"
+    total = values.sum() or 1.0
+    found = sorted(((f, float(v / total), method) for f, v in zip(features, values, strict=True)), key=lambda r: -r[1])
+    return rows.sparkSession.createDataFrame(found, "feature string, importance double, method string")

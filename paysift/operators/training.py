@@ -15,9 +15,10 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
+from threading import Lock
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, LogisticRegression, RandomForestClassifier
@@ -141,12 +142,36 @@ def _with_weights(cand: Candidate, rows: DataFrame) -> tuple[DataFrame, str | No
     return rows, None
 
 
-def fit(cand: Candidate, train: DataFrame, seed: int = 42):
-    """Fit one candidate on encoded training rows; oversampling applies to these rows only."""
+class Oversampling:
+    """Synthetic rows that candidates trained on the same rows share, so neighbours are searched once for each part."""
+
+    def __init__(self):
+        self._made: dict[tuple, Future] = {}
+        self._lock = Lock()
+
+    def rows(self, part, data: DataFrame, features: list[str], seed: int) -> DataFrame:
+        """The synthetic rows of one part of the training rows, made by whoever asks first."""
+        key = (part, seed, *features)
+        with self._lock:
+            first = key not in self._made
+            made = self._made.setdefault(key, Future())
+        if first:
+            try:
+                made.set_result(smote(data, features, LABEL, "txn_id", 5, seed).checkpoint())
+            except BaseException as error:
+                made.set_exception(error)
+        return made.result()
+
+
+def fit(cand: Candidate, train: DataFrame, seed: int = 42, oversampling: Oversampling | None = None, part=None):
+    """Fit one candidate on encoded training rows; oversampling applies to these rows only.
+
+    ``oversampling`` is shared with other candidates that are fitted on the same ``part``.
+    """
     feats = list(cand.features)
     data = train.select("txn_id", *feats, LABEL)
     if cand.oversample:
-        synth = smote(data, feats, LABEL, "txn_id", 5, seed)
+        synth = (oversampling or Oversampling()).rows(part, data, feats, seed)
         data = data.unionByName(synth.select(F.col("parent_txn_id").alias("txn_id"), *feats, LABEL))
     data, weight_col = _with_weights(cand, data)
     assembler = VectorAssembler(inputCols=feats, outputCol="features")
@@ -194,13 +219,13 @@ def held_out_metrics(scores: DataFrame, group: list[str]) -> DataFrame:
 
 
 def cross_validate(cand: Candidate, train: DataFrame, k: int = 5, seed: int = 42,
-                   parallelism: int = FOLD_PARALLELISM) -> DataFrame:
+                   parallelism: int = FOLD_PARALLELISM, oversampling: Oversampling | None = None) -> DataFrame:
     """Per-fold held-out AUC, F1 and recall at 0.5 plus a summary row (fold null) with population std."""
     checkpoint_root(train.sparkSession)
     folds = stratified_folds(train, k, seed).checkpoint()
 
     def one(f: int) -> DataFrame:
-        assembler, model = fit(cand, folds.where(F.col("fold") != f), seed)
+        assembler, model = fit(cand, folds.where(F.col("fold") != f), seed, oversampling, f)
         held = folds.where(F.col("fold") == f)
         scored = positive_score(model.transform(assembler.transform(held)))
         return scored.select("fold", "score", LABEL).checkpoint()
@@ -240,7 +265,7 @@ class TrainedCandidate:
 
 
 def train_candidate(cand: Candidate, train: DataFrame, test: DataFrame, seed: int = 42, cv_folds: int = 5,
-                    parallelism: int = FOLD_PARALLELISM) -> TrainedCandidate:
+                    parallelism: int = FOLD_PARALLELISM, oversampling: Oversampling | None = None) -> TrainedCandidate:
     """Encode, fit on the training split, measure on the test split and cross-validate.
 
     Type codes cover both splits, so a type that only the test split holds is no error.
@@ -250,10 +275,10 @@ def train_candidate(cand: Candidate, train: DataFrame, test: DataFrame, seed: in
     enc_test = _encoded(encoder, test).cache()
 
     def final():
-        return fit(cand, enc_train, seed)
+        return fit(cand, enc_train, seed, oversampling)
 
     def folds():
-        return cross_validate(cand, enc_train, cv_folds, seed, parallelism).collect() if cv_folds else []
+        return cross_validate(cand, enc_train, cv_folds, seed, parallelism, oversampling).collect() if cv_folds else []
 
     with ThreadPoolExecutor(max_workers=2) as pool:
         fitted, cv_rows = pool.submit(final), pool.submit(folds)

@@ -108,9 +108,9 @@ def _metric(value: float) -> Decimal:
 
 
 def train_and_log(spark: SparkSession, cand: ops.Candidate, prepared: Prepared, ws: Workspace, run_id: str,
-                  cv_folds: int = 5) -> tuple:
+                  cv_folds: int = 5, oversampling: ops.Oversampling | None = None) -> tuple:
     """Train one candidate, store its bundle under a run-unique name and append its registry row."""
-    trained = ops.train_candidate(cand, prepared.train, prepared.test, SEED, cv_folds)
+    trained = ops.train_candidate(cand, prepared.train, prepared.test, SEED, cv_folds, oversampling=oversampling)
     version = registry.model_version(cand.algorithm, run_id)
     path = f"{ws.models}/{safe_name(version)}"
     ops.save_bundle(spark, trained, path)
@@ -169,8 +169,10 @@ def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     encoder = ops.fit_encoder(prepared.train)
     train = ops._encoded(encoder, prepared.train).cache()
 
+    oversampling = ops.Oversampling()
+
     def one(cand):
-        return ops.cross_validate(cand, train, 5, SEED).checkpoint()
+        return ops.cross_validate(cand, train, 5, SEED, oversampling=oversampling).checkpoint()
 
     with ThreadPoolExecutor(max_workers=3) as pool:
         parts = list(pool.map(one, [ops.logistic(), ops.forest(), ops.boosted()]))
@@ -190,8 +192,9 @@ def run_training(spark: SparkSession, transactions: DataFrame, ws: Workspace, ru
     candidates = candidates or [ops.logistic(), ops.forest(), ops.boosted()]
     prepared = prepare_run(spark, feature_ops.transaction_features(transactions), ws.snapshot(run_id),
                            model_features)
+    oversampling = ops.Oversampling()
     with ThreadPoolExecutor(max_workers=len(candidates)) as pool:
-        list(pool.map(lambda c: train_and_log(spark, c, prepared, ws, run_id, cv_folds), candidates))
+        list(pool.map(lambda c: train_and_log(spark, c, prepared, ws, run_id, cv_folds, oversampling), candidates))
     runs = read_or_empty(spark, ws.model_runs, "model_runs").where(F.col("run_id") == run_id)
     winner = registry.select_champion(runs).first()
     if winner is not None:

@@ -46,6 +46,10 @@ class CommittedTable:
         """The keys of all writes so far."""
         return self._commits().where("key is not null").select("key").distinct()
 
+    def has(self, key: str) -> bool:
+        """Whether something was written under the key."""
+        return not self._commits().where(F.col("key") == key).isEmpty()
+
     def read(self, slot: str | None = None) -> DataFrame:
         """All rows, or those of one slot."""
         parts = [f"{self.root}/parts/{part}" for _, _, part in self.live_parts(slot)]
@@ -58,7 +62,7 @@ class CommittedTable:
         A write under a ``key`` that the table already has does nothing. ``keys`` (one
         column, ``key``) records several at once; the caller has left out what they cover.
         """
-        if key is not None and not self._commits().where(F.col("key") == key).isEmpty():
+        if key is not None and self.has(key):
             return False
         number = max((n for _, n, _ in self.live_parts(slot)), default=0) + 1
         part = f"{slot}-{number:09d}-{uuid.uuid4().hex[:8]}"
@@ -70,3 +74,8 @@ class CommittedTable:
                              F.lit(replace).alias("replaces"), "key", F.lit(now).cast("timestamp_ntz").alias("committed_at"))
         commit.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")  # one file: there or not there
         return True
+
+    def compact(self, slot: str, most: int = 100) -> None:
+        """Write the slot's rows as one part if they are spread over more than ``most``."""
+        if len(self.live_parts(slot)) > most:
+            self.write(self.read(slot), slot, replace=True)

@@ -3,7 +3,7 @@
 Bodies are parsed with ``from_json`` into text fields, so a number and a
 string holding a number both arrive as text and are checked with the same
 pattern; keys are listed with ``json_object_keys`` to tell a missing key
-from a null one. Everything stays in built-in expressions.
+from a null one. Counts written as text have to be digits only. Everything stays in built-in expressions.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ NUMBER_PATTERN = r"^-?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # A whole number: digits, optionally followed by a zero fraction.
 WHOLE_PATTERN = r"^-?[0-9]+(\.0*)?$"
 INTEGER_PATTERN = r"^-?[0-9]+$"
+DIGITS_PATTERN = r"^[0-9]+$"
 
 BODY_SCHEMA = ", ".join(f"{name} string" for name in
                         ("type", *MONEY_FIELDS, *COUNT_DEFAULTS, "txn_id"))
@@ -32,6 +33,12 @@ def _has(key: str) -> Column:
     return F.array_contains(F.col("_keys"), key)
 
 
+def _is_text(key: str) -> Column:
+    """Whether the body holds the key's value as a JSON string."""
+    kind = F.schema_of_variant(F.try_variant_get("_values", f"$.{key}", "variant"))
+    return F.coalesce(kind == "STRING", F.lit(False))
+
+
 def parse_requests(requests: DataFrame) -> DataFrame:
     """Validate each distinct request and apply defaults; rejected rows carry a reason.
 
@@ -41,7 +48,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     unique = requests.dropDuplicates(["request_id"])
     parsed = unique.select(
         "request_id", "received_at",
-        F.json_object_keys("body").alias("_keys"),
+        F.json_object_keys("body").alias("_keys"), F.try_parse_json("body").alias("_values"),
         F.from_json("body", BODY_SCHEMA).alias("_b"))
     b = {name: F.col(f"_b.{name}") for name in ("type", *MONEY_FIELDS, *COUNT_DEFAULTS, "txn_id")}
 
@@ -54,7 +61,8 @@ def parse_requests(requests: DataFrame) -> DataFrame:
         reason = reason.when(b[name].isNull(), F.lit(f"{name} is null"))
         reason = reason.when(~b[name].rlike(NUMBER_PATTERN), F.lit(f"{name} is not a number"))
     for name in COUNT_DEFAULTS:
-        reason = reason.when(b[name].isNotNull() & ~b[name].rlike(WHOLE_PATTERN),
+        whole = F.when(_is_text(name), b[name].rlike(DIGITS_PATTERN)).otherwise(b[name].rlike(WHOLE_PATTERN))
+        reason = reason.when(b[name].isNotNull() & ~whole,
                              F.lit(f"{name} is not a whole number"))
         reason = reason.when(b[name].isNotNull() & b[name].try_cast("decimal(38,0)").try_cast("int").isNull(),
                              F.lit(f"{name} is too large"))

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.operators import registry
-from paysift.operators.scoring import apply_model, choose_threshold, model_inputs
+from paysift.operators.scoring import ONLINE, apply_model, as_predictions, choose_threshold, model_inputs
 from paysift.operators.training import load_bundle
 from paysift.schemas import SERVING_FEATURES
+from paysift.sources.committed import CommittedTable
 from paysift.sources.requests import parse_requests
 
 REQUEST_KEEP = ["request_id", "txn_id", "type", "amount", "old_balance_orig", "new_balance_orig",
@@ -71,26 +72,37 @@ def score_request_batch(batch: DataFrame, cache: ChampionCache, threshold: float
     features = list(cache.meta.features) if cache.meta.features else list(SERVING_FEATURES)
     inputs = model_inputs(validated.where("valid"), features)
     scored = apply_model(cache.model, inputs.where("_complete"), features, REQUEST_KEEP,
-                         choose_threshold(threshold, cache.meta.threshold), cache.version, scored_at, "api")
+                         choose_threshold(threshold, cache.meta.threshold), cache.version, scored_at, ONLINE)
     scored = scored.withColumn("fraud_probability", F.col("fraud_probability").cast("double"))
     return scored, rejected
 
 
-def start_request_scoring(requests: DataFrame, cache: ChampionCache, out_root: str, checkpoint: str, trigger: dict,
-                          threshold: float | None = None):
-    """Score arriving requests exactly once: duplicates dropped, each batch written to its own folder.
+def start_request_scoring(requests: DataFrame, cache: ChampionCache, predictions: CommittedTable, out_root: str,
+                          checkpoint: str, trigger: dict, threshold: float | None = None):
+    """Score arriving requests exactly once.
 
     Redelivered copies are identical, so deduplication by request id keeps one.
     All ids are remembered, so a request counts however late it comes; the
-    session's state store keeps them on disk. Replaying a batch after a failure
-    overwrites that batch's folders, so nothing is written twice.
+    session's state store keeps them on disk.
+
+    Each batch writes its responses and its rejected requests to folders of its own
+    under ``out_root``, then adds the scores to the predictions. That last step marks
+    the batch as done: a replay before it starts the batch over, one after it writes nothing.
     """
     unique = requests.dropDuplicates(["request_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        key = f"{checkpoint}#{batch_id}"
+        if predictions.has(key):
+            batch.write.format("noop").mode("overwrite").save()  # the stream has to note the ids of the batch again
+            return
         scored, rejected = score_request_batch(batch, cache, threshold, _now())
-        scored.write.mode("overwrite").parquet(f"{out_root}/predictions_api/batch_id={batch_id}")
+        responses = f"{out_root}/responses/batch_id={batch_id}"
+        scored.write.mode("overwrite").parquet(responses)
         rejected.write.mode("overwrite").parquet(f"{out_root}/rejected/batch_id={batch_id}")
+        stored = batch.sparkSession.read.schema(scored.schema).parquet(responses)
+        predictions.write(as_predictions(stored, predictions), ONLINE, key=key)
+        predictions.compact(ONLINE)
 
     return (unique.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
             .trigger(**trigger).start())

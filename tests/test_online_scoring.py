@@ -4,9 +4,11 @@ import datetime as dt
 import json
 from decimal import Decimal as D
 
-from pyspark.sql import functions as F
+import pytest
+from pyspark.errors import StreamingQueryException
 
 from paysift import schemas
+from paysift.operators import scoring
 from paysift.operators import training as train_ops
 from paysift.session import work_dir
 from paysift.streaming.scoring import ChampionCache, start_request_scoring
@@ -54,32 +56,79 @@ def _requests(spark, folder):
     spark.createDataFrame(rows, schemas.SCORING_REQUESTS).write.parquet(folder)
 
 
-def test_online_scoring_scores_each_request_once(spark):
+def _stop_once(monkeypatch, owner, name):
+    """Let the next call of a function fail, as if the job had been stopped there."""
+    real = getattr(owner, name)
+
+    def stop(*args, **kwargs):
+        monkeypatch.setattr(owner, name, real)
+        raise RuntimeError("stopped here")
+
+    monkeypatch.setattr(owner, name, stop)
+
+
+def test_online_scoring_scores_each_request_once(spark, monkeypatch):
     root = work_dir(spark, "online-test")
     runs = _registered_model(spark, root)
     _requests(spark, f"{root}/requests")
-    out = f"{root}/online"
+    out, predictions = f"{root}/online", scoring.predictions_table(spark, f"{root}/predictions")
 
     def run_once():
         cache = ChampionCache(spark, lambda: (runs, None))
         stream = spark.readStream.schema(schemas.SCORING_REQUESTS).parquet(f"{root}/requests")
-        run_until_caught_up(start_request_scoring(stream, cache, out, f"{out}/_checkpoint",
+        run_until_caught_up(start_request_scoring(stream, cache, predictions, out, f"{out}/_checkpoint",
                                                   {"availableNow": True}))
-        return spark.read.parquet(f"{out}/predictions_api"), spark.read.parquet(f"{out}/rejected")
-
-    scored, rejected = run_once()
-    got = {r.request_id: r for r in scored.collect()}
-    assert sorted(got) == [1, 2]
-    for r in got.values():
-        assert 0.0 <= r.fraud_probability <= 1.0
-        assert r.is_fraud == (r.fraud_probability >= r.threshold_used)
-        assert r.model_version == "logreg_manual__t"
-    assert got[2].amount == 12.5
-    reasons = {r.request_id: r.reason for r in rejected.collect()}
-    assert sorted(reasons) == [3, 4]
-    assert "PAYMENT" in reasons[3]
-
-    # A restart on the same checkpoint finds nothing new and writes nothing twice.
-    scored, rejected = run_once()
-    assert scored.count() == 2 and rejected.count() == 2
-    assert scored.select(F.countDistinct("request_id")).first()[0] == 2
+
+    # Stopped after the responses are written, but before the predictions are.
+    _stop_once(monkeypatch, type(predictions), "write")
+    with pytest.raises(StreamingQueryException):
+        run_once()
+    assert predictions.read().isEmpty()
+    # Stopped after the predictions are written, but before the stream notes the batch as done.
+    _stop_once(monkeypatch, type(predictions), "compact")
+    with pytest.raises(StreamingQueryException):
+        run_once()
+    for _ in range(2):
+        run_once()
+        scored = spark.read.parquet(f"{out}/responses").collect()
+        assert sorted(r.request_id for r in scored) == [1, 2]
+        for r in scored:
+            assert 0.0 <= r.fraud_probability <= 1.0
+            assert r.is_fraud == (r.fraud_probability >= r.threshold_used)
+            assert r.model_version == "logreg_manual__t"
+        assert {r.request_id: r.amount for r in scored} == {1: 250.0, 2: 12.5}
+        reasons = {r.request_id: r.reason for r in spark.read.parquet(f"{out}/rejected").collect()}
+        assert sorted(reasons) == [3, 4] and "PAYMENT" in reasons[3]
+        stored = predictions.read("api").collect()
+        assert sorted((r.request_id, r.source, r.amount) for r in stored) == [(1, "api", D("250.00")), (2, "api", D("12.50"))]
+
+
+def test_batch_scores_replace_batch_scores_only(spark):
+    root = work_dir(spark, "batch-test")
+    runs, predictions = _registered_model(spark, root), scoring.predictions_table(spark, f"{root}/predictions")
+    online = spark.createDataFrame([(7, "api", 0.5)], "request_id long, source string, fraud_probability double")
+    predictions.write(scoring.as_predictions(online, predictions), "api")
+    blank = dict.fromkeys(schemas.TRANSACTIONS.fieldNames()) | {
+        "amount": D(90), "old_balance_orig": D(90), "new_balance_orig": D(0), "new_balance_dest": D(5)}
+    rows = [{"type": "TRANSFER"}, {"type": "TRANSFER"}, {"type": "CASH_OUT", "new_balance_dest": None}, {"type": "PAYMENT"}]
+    tx = spark.createDataFrame([tuple((blank | {"txn_id": i} | r).values()) for i, r in enumerate(rows)], schemas.TRANSACTIONS)
+
+    scored = scoring.batch_score(spark, tx, runs, predictions, f"{root}/rejects").collect()
+    assert [r.txn_id for r in sorted(scored)] == [0, 1] and len({r.fraud_probability for r in scored}) == 1
+    assert {r.is_fraud for r in scored} == {True} and {r.source for r in scored} == {"batch"}
+    assert [r.txn_id for r in spark.read.parquet(f"{root}/rejects").collect()] == [2]
+    # With nothing left to score, no old score stays.
+    assert scoring.batch_score(spark, tx.where("type = 'PAYMENT'"), runs, predictions, f"{root}/rejects").isEmpty()
+    assert [r.request_id for r in predictions.read().collect()] == [7]
+    with pytest.raises(RuntimeError):
+        scoring.batch_score(spark, tx, runs.limit(0), predictions, f"{root}/rejects")
+
+
+def test_importances_do_not_depend_on_units(spark):
+    root = work_dir(spark, "importance-test")
+    _, model, meta = scoring.load_champion(spark, _registered_model(spark, root))
+    blank = dict.fromkeys(schemas.TRANSACTIONS.fieldNames()) | {"type": "TRANSFER", "old_balance_orig": D(0), "new_balance_orig": D(0)}
+    rows = [tuple((blank | {"txn_id": i, "amount": D(100 * i), "new_balance_dest": D(7)}).values()) for i in range(5)]
+    found = scoring.feature_importances(model, meta.features, spark.createDataFrame(rows, schemas.TRANSACTIONS))
+    # Only the amount varies here, so only the amount can matter.
+    assert {r.feature: r.importance for r in found.collect()} == {f: float(f == "amount") for f in schemas.SERVING_FEATURES}

@@ -35,15 +35,17 @@ def test_request_rules(spark):
            ' "old_balance_dest": 1, "new_balance_dest": 1}',
         8: '{"type": "ＴＲＡＮＳＦＥＲ", "amount": 1, "old_balance_orig": 1, "new_balance_orig": 1,'
            ' "old_balance_dest": 1, "new_balance_dest": 1}',
+        9: '{"type": "TRANSFER", "amount": 1, "old_balance_orig": 1, "new_balance_orig": 1,'
+           ' "old_balance_dest": 1, "new_balance_dest": 1, "account_tx_count": "7.0"}',
     }
     rows = [(k, t, v) for k, v in bodies.items()] + [(2, t, bodies[2])]
     df = spark.createDataFrame(rows, "request_id long, received_at timestamp_ntz, body string")
     got = {r.request_id: r for r in parse_requests(df).collect()}
-    assert len(got) == 8
+    assert len(got) == 9
     assert got[1].valid and got[1].account_tx_count == 1 and got[1].account_cashout_count == 0
     assert got[2].valid and got[2].amount == 12.5 and got[2].account_tx_count == 7 and got[2].txn_id == 42
     assert got[2].account_cashout_count == 7 and got[2].old_balance_orig == -1.0
-    for k in (3, 4, 5, 6, 7, 8):
+    for k in (3, 4, 5, 6, 7, 8, 9):
         assert not got[k].valid and got[k].reason and got[k].amount is None
     assert "not a number" in got[4].reason and "whole" in got[5].reason and "null" in got[7].reason
 
