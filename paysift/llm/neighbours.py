@@ -1,10 +1,11 @@
-"""Approximate nearest neighbours with learned partitions.
+"""Approximate nearest neighbours by inner product, with learned partitions.
 
-A neighbour graph over a sample of the vectors is cut into parts of equal
+Vectors get one more component that makes them all equally long, so the largest
+inner product with a query becomes the smallest angle to it. A neighbour graph over a sample of the vectors is cut into parts of equal
 size that keep neighbours together. A small classifier learns which part a
-vector's neighbours lie in. It places every vector in its likeliest part and
-sends every query to as many parts as the sample needs for the wanted recall;
-within them the exact inner product ranks.
+vector's or a query's neighbours lie in. It places every vector in its likeliest
+part and sends every query to as many parts as queries kept out of the fit need for
+the wanted recall; within them the exact inner product ranks.
 """
 
 from __future__ import annotations
@@ -29,9 +30,9 @@ GRAPH_DEGREE = 10
 PART_ROWS = 1_000
 MOST_PARTS = SAMPLE // 50
 
-# Vectors and queries that meet in one task.
-BLOCK_VECTORS = 8_192
-BLOCK_QUERIES = 2_048
+# Numbers in the vectors that meet in one task, where small parts are searched together, and visits of queries to them.
+BLOCK_NUMBERS = 4 << 20
+BLOCK_VISITS = 16_384
 
 NEIGHBOURS = 20
 RECALL = 0.94
@@ -84,42 +85,62 @@ def balanced_parts(graph: np.ndarray, vectors: np.ndarray, parts: int, seed: int
     return part
 
 
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)  # keeps squares of very large or small numbers in range
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 class Router:
-    """A softmax classifier from vectors to parts, and the number of parts a query needs."""
+    """A softmax classifier from vectors and queries to parts, and the number of parts a query needs.
+
+    ``longest`` is the length of the longest of all vectors.
+    """
 
-    def __init__(self, vectors: np.ndarray, total: int, seed: int = 3):
+    def __init__(self, vectors: np.ndarray, total: int, longest: float, seed: int = 3):
+        self.longest = longest
+        spare = len(vectors) // 6
+        asking, vectors = vectors[:spare], vectors[spare:]
         self.probes, parts = 1, min(MOST_PARTS, max(1, round(total / PART_ROWS)), max(1, len(vectors) // 50))
-        self.weights, self.bias = np.zeros((vectors.shape[1], parts)), np.zeros(parts)
+        self.weights, self.bias = np.zeros((vectors.shape[1] + 1, parts)), np.zeros(parts)
         if parts == 1:
             return
-        vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        graph = _nearest(vectors, vectors, GRAPH_DEGREE, skip_self=True)
-        part = balanced_parts(graph, vectors, parts, seed)
-        target = np.zeros((len(vectors), parts))  # where a vector and its neighbours lie
-        np.add.at(target, (np.repeat(np.arange(len(graph)), graph.shape[1]), part[graph].ravel()), 1 / graph.shape[1])
-        target[np.arange(len(part)), part] += 1
-        target /= target.sum(axis=1, keepdims=True)
+        lifted, queries = self._lifted(vectors), self._as_queries(vectors)
+        graph = _nearest(lifted, lifted, GRAPH_DEGREE, skip_self=True)
+        part = balanced_parts(graph, lifted, parts, seed)
+        own = np.eye(parts)[part]
+        # Where a vector and its neighbours lie, and where the neighbours of the same vector as a query do.
+        target = np.concatenate([own + own[graph].mean(axis=1),
+                                 2 * own[_nearest(queries, lifted, GRAPH_DEGREE, skip_self=True)].mean(axis=1)]) / 2
+        inputs = np.concatenate([lifted, queries])
         speed_w, speed_b = np.zeros_like(self.weights), np.zeros_like(self.bias)
         for _ in range(200):
-            error = (self._probabilities(vectors) - target) / len(vectors)
-            speed_w = 0.9 * speed_w - 8.0 * (vectors.T @ error + 1e-5 * self.weights)
+            error = (self._probabilities(inputs) - target) / len(inputs)
+            speed_w = 0.9 * speed_w - 8.0 * (inputs.T @ error + 1e-5 * self.weights)
             speed_b = 0.9 * speed_b - 8.0 * error.sum(axis=0)
             self.weights, self.bias = self.weights + speed_w, self.bias + speed_b
-        order = np.argsort(-self._probabilities(vectors), axis=1, kind="stable")
-        near = _nearest(vectors, vectors, NEIGHBOURS, skip_self=True)
-        rank = np.argsort(order, axis=1)[np.arange(len(near))[:, None], order[near, 0]]
+        near = _nearest(self._as_queries(asking), lifted, NEIGHBOURS, skip_self=False)
+        order = self.route(asking, parts, queries=True)
+        rank = np.argsort(order, axis=1)[np.arange(len(near))[:, None], self.route(vectors, 1)[near, 0]]
         reached = np.cumsum(np.bincount(rank.ravel(), minlength=parts)) / rank.size
         self.probes = int(np.searchsorted(reached, RECALL) + 1)
 
-    def _probabilities(self, vectors: np.ndarray) -> np.ndarray:
-        logits = vectors @ self.weights + self.bias
+    def _lifted(self, vectors: np.ndarray) -> np.ndarray:
+        scaled = vectors / self.longest
+        rest = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1, keepdims=True)))
+        return np.append(scaled, rest, axis=1)
+
+    def _as_queries(self, vectors: np.ndarray) -> np.ndarray:
+        return np.append(_unit(vectors), np.zeros((len(vectors), 1)), axis=1)
+
+    def _probabilities(self, inputs: np.ndarray) -> np.ndarray:
+        logits = inputs @ self.weights + self.bias
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
-    def route(self, vectors: np.ndarray, parts: int) -> np.ndarray:
-        """The likeliest parts of each vector, best first."""
-        vectors = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-        return np.argsort(-self._probabilities(vectors), axis=1, kind="stable")[:, :parts].astype(np.int32)
+    def route(self, vectors: np.ndarray, parts: int, queries: bool = False) -> np.ndarray:
+        """The likeliest parts of each vector or query, best first."""
+        inputs = self._as_queries(vectors) if queries else self._lifted(vectors)
+        return np.argsort(-self._probabilities(inputs), axis=1, kind="stable")[:, :parts].astype(np.int32)
 
 
 def _matrix(column) -> np.ndarray:
@@ -134,7 +155,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
     Vectors that are null, empty, zero or hold null, infinite or undefined
     numbers take no part, nor do those whose length differs from most others.
     Of equal vectors only the ``k + 1`` smallest ids can be among the results,
-    so no more are searched.
+    so no more are searched. Repeated rows count once; of different vectors with one
+    id each is searched, and the smallest asks.
     """
     spark = vectors.sparkSession
     checkpoint_root(spark)
@@ -145,21 +167,23 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
         return table.where(F.coalesce(finite & F.exists("v", lambda x: x != 0), F.lit(False)))
 
     alike = Window.partitionBy("same").orderBy("id")
-    held = (usable(vectors).withColumn("same", F.xxhash64("v")).withColumn("n", F.row_number().over(alike))
-            .where(F.col("n") <= k + 1).drop("n", "same").checkpoint())
+    held = (usable(vectors).withColumn("same", F.xxhash64("v")).withColumn("n", F.dense_rank().over(alike))
+            .where(F.col("n") <= k + 1).drop("n").distinct().drop("same").checkpoint())
     widths = held.groupBy(F.size("v").alias("width")).count().orderBy(F.desc("count"), "width").first()
     schema = "query_id long, rank int, vec_id long, score double"
     if widths is None:
         return spark.createDataFrame([], schema)
     held = held.where(F.size("v") == widths["width"])
     sample = held.orderBy(F.xxhash64(F.lit(5), "id"), "id").limit(SAMPLE).toPandas()
-    router = spark.sparkContext.broadcast(Router(_matrix(sample["v"]), widths["count"]))
+    largest = F.array_max(F.transform("v", F.abs))
+    length = largest * F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + (x / largest)**2))
+    router = spark.sparkContext.broadcast(Router(_matrix(sample["v"]), widths["count"], held.agg(F.max(length)).first()[0]))
 
-    def placed(table: DataFrame, parts: int) -> DataFrame:
+    def placed(table: DataFrame, parts: int, queries: bool) -> DataFrame:
         def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                matrix = batch["v"].values.to_numpy()[batch["v"].offsets[0].as_py():].reshape(-1, widths["width"])[:len(batch)]
-                found = router.value.route(matrix, parts)
+                matrix = batch["v"].flatten().to_numpy().reshape(-1, widths["width"])
+                found = router.value.route(matrix, parts, queries)
                 offsets = np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]
                 yield pa.RecordBatch.from_arrays([batch["id"], batch["v"], pa.ListArray.from_arrays(offsets, found.ravel())],
                                                  ["id", "v", "parts"])
@@ -167,30 +191,43 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
         spread = table.mapInArrow(place, "id long, v array<double>, parts array<int>")
         return spread.select("id", "v", F.explode("parts").alias("part"))
 
-    cells = placed(held, 1).checkpoint()
-    asked = placed(usable(queries).where(F.size("v") == widths["width"]), router.value.probes).checkpoint()
-    # Large parts and parts with many queries are dealt out in blocks; each block of one meets each of the other.
-    blocks = (cells.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_VECTORS).alias("vector_blocks"))
-              .join(asked.groupBy("part").agg(F.ceil(F.count("*") / BLOCK_QUERIES).alias("query_blocks")), "part"))
-    blocks = F.broadcast(blocks)  # one row for each of at most MOST_PARTS parts
+    cells = placed(held, 1, queries=False).checkpoint()
+    asking = usable(queries).where(F.size("v") == widths["width"]).groupBy("id").agg(F.min("v").alias("v"))
+    asked = placed(asking, router.value.probes, queries=True).checkpoint()
+
+    # Small parts share a bin, which is searched as one, so that a query brings few results to the final ranking.
+    # Bins with large parts and those with many visits are dealt out in blocks; each block of one meets each of the other.
+    room, bins, filled = max(1, BLOCK_NUMBERS // widths["width"]), [], 0
+    for row in cells.groupBy("part").count().orderBy("part").collect():  # at most MOST_PARTS
+        if not bins or filled + row["count"] > room:
+            bins, filled = [*bins, []], 0
+        filled += row["count"]
+        bins[-1].append((row["part"], len(bins) - 1, -(-filled // room)))
+    bins = [(part, number, own[-1][2]) for own in bins for part, number, _ in own]
+    bins = F.broadcast(spark.createDataFrame(bins, "part int, bin int, vector_blocks long"))
+    visits = asked.join(bins, "part").groupBy("bin").agg(F.ceil(F.count("*") / BLOCK_VISITS).alias("query_blocks"))
+    blocks = F.broadcast(bins.join(visits, "bin"))
 
     def dealt(table: DataFrame, own: str, other: str) -> DataFrame:
         return (table.join(blocks, "part").withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}s")))
                 .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}s") - 1)))
-                .select("id", "v", "part", "vector_block", "query_block"))
+                .select("id", "v", "part", F.col("bin").alias("bin"), "vector_block", "query_block"))
 
     def rank(ours: pd.DataFrame, theirs: pd.DataFrame) -> pd.DataFrame:
-        matrix, ids, out = _matrix(theirs["v"]), theirs["id"].to_numpy(), []
-        for at in range(0, len(ours) if len(theirs) else 0, 256):
-            asking = ours["id"].to_numpy()[at:at + 256]
-            scores = _matrix(ours["v"].iloc[at:at + 256]) @ matrix.T
-            scores[asking[:, None] == ids] = -np.inf
-            least = np.partition(scores, -k, axis=1)[:, -k:-k + 1] if len(ids) > k else -np.inf
-            row, column = np.nonzero((scores >= least) & (scores > -np.inf))  # ties of the last place included
-            out.append(pd.DataFrame({"query_id": asking[row], "vec_id": ids[column], "score": scores[row, column]}))
-        return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-
-    keys = ["part", "vector_block", "query_block"]
+        out = [pd.DataFrame({"query_id": np.zeros(0, np.int64), "vec_id": np.zeros(0, np.int64), "score": np.zeros(0)})]
+        for part, own in theirs.groupby("part"):
+            matrix, ids, visiting = _matrix(own["v"]), own["id"].to_numpy(), ours[ours["part"] == part]
+            for at in range(0, len(visiting), 256):
+                asking = visiting["id"].to_numpy()[at:at + 256]
+                scores = _matrix(visiting["v"].iloc[at:at + 256]) @ matrix.T
+                scores[asking[:, None] == ids] = -np.inf
+                least = np.partition(scores, -k, axis=1)[:, -k:-k + 1] if len(ids) > k else -np.inf
+                row, column = np.nonzero((scores >= least) & (scores > -np.inf))  # ties of the last place included
+                out.append(pd.DataFrame({"query_id": asking[row], "vec_id": ids[column], "score": scores[row, column]}))
+        found = pd.concat(out).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True])
+        return found.groupby("query_id").head(k)
+
+    keys = ["bin", "vector_block", "query_block"]
     found = (dealt(asked, "query_block", "vector_block").groupBy(*keys)
              .cogroup(dealt(cells, "vector_block", "query_block").groupBy(*keys))
              .applyInPandas(rank, "query_id long, vec_id long, score double"))

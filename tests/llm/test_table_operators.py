@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 
 from paysift.llm import archives, mixing, neighbours, partenum
 from paysift.llm.components import connected_components
@@ -72,12 +73,15 @@ def test_mix_meets_targets_and_repeats(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
-def test_neighbours_reach_recall_and_skip_odd_vectors(spark, monkeypatch):
+@pytest.mark.parametrize("spread", [0.0, 1.0])
+def test_neighbours_reach_recall_and_skip_odd_vectors(spark, monkeypatch, spread):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(12, 16))
     vectors = centres[rng.integers(0, 12, 1_500)] + 0.4 * rng.normal(size=(1_500, 16))
+    vectors *= rng.lognormal(0, spread, (1_500, 1))
     vectors[1_000:1_300] = vectors[0]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    rows += rows[:100] * 2  # repeated rows count once
     odd = [(2_000, None), (2_001, [0.0] * 16), (2_002, [float("nan")] * 16), (2_003, [None] * 16), (2_004, [1.0])]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>")
     monkeypatch.setattr(neighbours, "PART_ROWS", 100)
