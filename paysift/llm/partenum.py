@@ -126,14 +126,17 @@ def shared_signatures(docs: DataFrame, buckets: int) -> DataFrame:
     """Candidate pairs ``a``, ``b``, and the members of signatures that more than three documents share.
 
     Signatures travel packed by bucket, eight bytes each with their document's
-    place in a list. Of up to three documents with a common signature all pairs
-    come out; of more, each is paired with the first and the next, and rows of
-    ``run``, ``size`` and ``a`` name the members so that the rest can be
-    compared later. Copies within a task count once.
+    place in a batch. Documents are named by batch and place here; each batch's ids
+    travel once, and rows of ``size`` -1 give the id ``b`` for the name ``a``.
+
+    Of up to three documents with a common signature all pairs come out, with
+    ``size`` 0; of more, each is paired with the first and the next, and rows of
+    ``run``, ``size`` and ``a`` name the members so that the rest can be compared
+    later. Copies within a task count once.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        names = ["bucket", "entries", "docs"]
+        names = ["bucket", "entries", "batch"]
 
         def packed(found: list[np.ndarray], ids: list[int]) -> pa.RecordBatch:
             place = np.repeat(np.arange(len(found), dtype=np.uint64), [len(f) for f in found])
@@ -142,13 +145,13 @@ def shared_signatures(docs: DataFrame, buckets: int) -> DataFrame:
             order = np.argsort(bucket, kind="stable")
             entries = (every & ~np.uint64(0xFFFF) | place)[order]
             ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            rows = [(b, entries[x:y]) for b, (x, y) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if y > x]
-            all_ids, out = np.array(ids, np.int64), []
-            for b, part in rows:
-                used, at = np.unique(part & np.uint64(0xFFFF), return_inverse=True)
-                out.append((b, (part & ~np.uint64(0xFFFF) | at.astype(np.uint64)).tobytes(), all_ids[used.astype(np.int64)].tobytes()))
-            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
-                zip(*out, strict=True), (pa.int64(), pa.binary(), pa.binary()), strict=True)], names)
+            all_ids = np.array(ids, np.int64)
+            batch = int((mix(all_ids.view(np.uint64) + np.arange(len(ids), dtype=np.uint64)).sum(dtype=np.uint64)
+                         & ~np.uint64(0xFFFF)).view(np.int64))
+            rows = [(b, entries[x:y].tobytes()) for b, (x, y) in enumerate(zip(ends[:-1], ends[1:], strict=True)) if y > x]
+            rows.append((-1 - (batch >> 16) % buckets, all_ids.tobytes()))
+            return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows]), pa.array([r[1] for r in rows], pa.binary()),
+                                               pa.array([batch] * len(rows))], names)
 
         found, ids, size = [], [], 0
         for batch in batches:
@@ -167,11 +170,16 @@ def shared_signatures(docs: DataFrame, buckets: int) -> DataFrame:
             yield packed(found, ids)
 
     def compare(bucket: pa.Table) -> pa.Table:
+        if bucket["bucket"][0].as_py() < 0:
+            ids = [np.frombuffer(e, np.int64) for e in bucket["entries"].to_pylist()]
+            batches = zip(bucket["batch"].to_pylist(), ids, strict=True)
+            ids, docs = np.concatenate(ids), np.concatenate([batch + np.arange(len(own)) for batch, own in batches])
+            return pa.table({"run": pa.nulls(len(ids), pa.int64()), "size": np.full(len(ids), -1), "a": docs, "b": ids})
         keys, owners = [], []
-        for entries, ids in zip(bucket["entries"].to_pylist(), bucket["docs"].to_pylist(), strict=True):
+        for entries, batch in zip(bucket["entries"].to_pylist(), bucket["batch"].to_pylist(), strict=True):
             packed = np.frombuffer(entries, np.uint64)
             keys.append(packed >> np.uint64(16))
-            owners.append(np.frombuffer(ids, np.int64)[(packed & np.uint64(0xFFFF)).astype(np.int64)])
+            owners.append((packed & np.uint64(0xFFFF)).astype(np.int64) + batch)
         keys, owners = np.concatenate(keys), np.concatenate(owners)
         order = np.argsort(keys)
         keys = keys[order]
@@ -200,7 +208,7 @@ def shared_signatures(docs: DataFrame, buckets: int) -> DataFrame:
             "size": np.append(np.zeros(n, np.int64), run_sizes),
             "a": np.append(pairs[:, 0], owners[member]), "b": np.append(pairs[:, 1], owners[member])})
 
-    packed = docs.mapInArrow(pack, "bucket long, entries binary, docs binary")
+    packed = docs.mapInArrow(pack, "bucket long, entries binary, batch long")
     return packed.groupBy("bucket").applyInArrow(compare, "run long, size long, a long, b long")
 
 
@@ -311,8 +319,9 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
 
     copies = sets.where("n_shingles > 0").select("doc_id", "first")
     profiles = sets.where("doc_id = first").select("doc_id", "n_shingles", "profile")
-    pairs = (found.where("run is null").select("a", "b").distinct()
-             .join(copies.toDF("a", "first_a"), "a").join(copies.toDF("b", "first_b"), "b")
+    named = found.where("size = -1").select("a", F.col("b").alias("doc_id")).join(copies, "doc_id").select("a", "first").checkpoint()
+    pairs = (found.where("size = 0").select("a", "b").distinct()
+             .join(named.toDF("a", "first_a"), "a").join(named.toDF("b", "first_b"), "b")
              .select(F.least("first_a", "first_b").alias("a"), F.greatest("first_a", "first_b").alias("b"))
              .where("a != b").distinct())
 
@@ -322,7 +331,7 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     groups = connected_components(links)
 
     # Documents that share a signature with many may have a partner that they were not paired with yet.
-    members = (found.where("run is not null").select("run", "size", F.col("a").alias("doc_id")).join(copies, "doc_id")
+    members = (found.where("size > 0").select("run", "size", "a").join(named, "a")
                .select("run", "size", F.col("first").alias("doc_id")).distinct().join(profiles, "doc_id")
                .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                .withColumn("component", F.coalesce("component", "doc_id")))
