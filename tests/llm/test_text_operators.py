@@ -58,7 +58,7 @@ def test_tokens_match_the_best_split_of_each_word(spark):
     counted = counter.count_all(words).tolist()
     assert counted == [counter.count_one(w) for w in words]
     close = [w for w in words if len(w) <= 7]
-    assert all(counter.count_one(w) >= best(w)[1] for w in close)
+    assert all(counter.count_one(w) == best(w)[1] for w in close)
     rows = tokens.count_tokens(_docs(spark, [(1, "ab  ab\n"), (2, None), (3, ""), (3, "")]), scores).collect()
     assert sorted((r.doc_id, r.n_words) for r in rows) == [(1, 2), (2, 0), (3, 0), (3, 0)]
 
