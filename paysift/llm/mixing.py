@@ -67,8 +67,9 @@ def _settle(rows: pd.DataFrame) -> pd.DataFrame:
 
     Larger documents go first, so what stays undecided is small. Rows carry
     the draws they use, so a group gives the same result wherever it runs.
+    The order does not depend on the draws, which would favour some rows.
     """
-    rows = rows.sort_values(["size", "draw", "doc_id"], ascending=[False, True, True], kind="stable")
+    rows = rows.sort_values(["size", "doc_id"], ascending=[False, True], kind="stable")
     size, draw, part = rows["size"].to_numpy(float), rows["draw"].to_numpy(float), rows["part"].to_numpy(float).copy()
     open_row = -1
     for i in range(len(rows)):
@@ -90,30 +91,37 @@ def _settle(rows: pd.DataFrame) -> pd.DataFrame:
     return rows.assign(part=part)
 
 
+def _draw(seed: int, use: int) -> Column:
+    """A number from 0 to 1 for each row, another one for each ``use``.
+
+    It depends on the row alone; repeated rows draw alike and stay interchangeable.
+    """
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(use), "doc_id", "size"), 12) / float(2**52)
+
+
 def choose_copies(docs: DataFrame, seed: int = 7) -> DataFrame:
     """Add ``copies``, the times each row is taken, to rows of doc_id, source, size, source_size and target.
 
     Undecided rows pass through a reduction tree: groups of one source settle
     all but one row each, and the rows left over meet in the next level, until
     a source has a single one, which a last draw decides. A large source fills
-    many groups, so no task holds it whole. Reruns give the same copies.
+    many groups, so no task holds it whole. Every level and the last decision
+    draw afresh: a row that is still open would else be known to have drawn
+    high or low. Reruns give the same copies.
     """
     wanted = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     certain = F.floor(wanted + 1e-9)
-    # The draw depends on the row alone; repeated rows draw alike and stay interchangeable.
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 12) / float(2**52)
     rows = (docs.select("doc_id", "source", "size", "source_size", "target")
             .withColumn("certain", F.when(F.col("size") > 0, certain).otherwise(0).cast("int"))
-            .withColumn("part", F.when(F.col("size") > 0, F.greatest(wanted - certain, F.lit(0.0))).otherwise(0.0))
-            .withColumn("draw", draw))
+            .withColumn("part", F.when(F.col("size") > 0, F.greatest(wanted - certain, F.lit(0.0))).otherwise(0.0)))
     groups = max(1, math.ceil(docs.count() / GROUP_ROWS))
     settled, level = [], 0
 
     while True:
         key = F.pmod(F.xxhash64(F.lit(seed + level), "doc_id"), F.lit(groups)) if groups > 1 else F.lit(0)
-        rows = (rows.withColumn("group", key).groupBy("source", "group")
-                .applyInPandas(lambda g: _settle(g), rows.withColumn("group", key).schema)
-                .drop("group").checkpoint())
+        rows = rows.withColumn("draw", _draw(seed, level)).withColumn("group", key)
+        rows = (rows.groupBy("source", "group").applyInPandas(lambda g: _settle(g), rows.schema)
+                .drop("group", "draw").checkpoint())
         if groups == 1:
             break
         undecided = (F.col("part") > 0) & (F.col("part") < 1)
@@ -121,9 +129,9 @@ def choose_copies(docs: DataFrame, seed: int = 7) -> DataFrame:
         rows, groups, level = rows.where(undecided), math.ceil(groups / GROUP_ROWS), level + 1
     for part in settled:
         rows = rows.unionByName(part)
-    last = F.when(F.col("draw") < F.col("part"), 1).otherwise(0)
+    last = F.when(_draw(seed, -1) < F.col("part"), 1).otherwise(0)
     copies = F.col("certain") + F.when((F.col("part") > 0) & (F.col("part") < 1), last).otherwise(F.col("part"))
-    return rows.withColumn("copies", copies.cast("int")).drop("certain", "part", "draw")
+    return rows.withColumn("copies", copies.cast("int")).drop("certain", "part")
 
 
 def mix_sources(docs: DataFrame, text_col: str = "text", source_col: str = "source",
