@@ -46,23 +46,33 @@ def url_key(url: str) -> str:
     return ",".join(reversed(host.split("."))) + (f":{port}" if port not in ("", "80", "443") else "") + ")/" + path
 
 
+def _payload() -> Column:
+    return F.encode(F.coalesce(F.col("html"), F.lit("")), "UTF-8")
+
+
+def _page_key() -> Column:
+    """Id and digest of a page in one string; a missing id leaves the digest alone."""
+    return F.concat_ws(":", F.col("page_id"), F.sha1(_payload()))
+
+
 def plan_records(pages: DataFrame) -> DataFrame:
-    """Add size, digest, record type and the page referred to.
+    """Size, digest, record type and the page referred to, once for each id and payload.
 
     Among equal payloads of at least ``REVISIT_BYTES`` bytes the one with the
-    largest page_id is stored; the others revisit it. Null html is empty.
+    largest page_id is stored; the others revisit it. Null html is empty. Pages
+    without an id are always stored, and rows that repeat the stored id and
+    payload are stored again.
     """
-    html = F.encode(F.coalesce(F.col("html"), F.lit("")), "UTF-8")
-    digests = pages.select("page_id", F.octet_length(html).cast("long").alias("payload_bytes"),
-                           F.sha1(html).alias("payload_digest"))
+    digests = pages.select("page_id", F.octet_length(_payload()).cast("long").alias("payload_bytes"),
+                           F.sha1(_payload()).alias("payload_digest"), _page_key().alias("page_key"))
     stored = (digests.where(F.col("payload_bytes") >= REVISIT_BYTES).groupBy("payload_digest")
               .agg(F.max("page_id").alias("stored")).withColumnRenamed("payload_digest", "stored_digest"))
     same = (F.col("payload_digest") == F.col("stored_digest")) & (F.col("payload_bytes") >= REVISIT_BYTES)
     revisit = F.coalesce(F.col("stored") != F.col("page_id"), F.lit(False))
     return digests.join(stored, same, "left").select(
-        "page_id", "payload_bytes", "payload_digest",
+        "page_key", "payload_bytes", "payload_digest",
         F.when(revisit, "revisit").otherwise("response").alias("record_type"),
-        F.when(revisit, F.col("stored")).alias("refers_to"))
+        F.when(revisit, F.col("stored")).alias("refers_to")).dropDuplicates(["page_key"])
 
 
 def _record(captured_at: Column) -> Column:
@@ -75,7 +85,7 @@ def _record(captured_at: Column) -> Column:
     url = F.regexp_replace(F.coalesce(F.col("url"), F.lit("")), r"[\x00-\x20\x7F]", "")
     return F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.col("record_type"),
-        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.col("page_id"), F.lit(">\r\nWARC-Target-URI: "), url,
+        F.lit("\r\nWARC-Record-ID: <urn:page:"), F.coalesce(F.col("page_id").cast("string"), F.lit("")), F.lit(">\r\nWARC-Target-URI: "), url,
         F.lit("\r\nWARC-Date: "), captured_at,
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("payload_digest"),
         F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), F.col("refers_to"), F.lit(">\r\nWARC-Profile: "
@@ -85,8 +95,9 @@ def _record(captured_at: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, path: str, captured_at: Column | None = None) -> None:
-    """Write one record per page to gzip archives of about ``ARCHIVE_BYTES`` of text under ``path``.
+    """Write one record per row to gzip archives of about ``ARCHIVE_BYTES`` of text under ``path``.
 
+    Rows with the same id or none each get a record.
     ``captured_at`` is the capture time in WARC notation; pages without one
     count as captured at the epoch.
     """
@@ -94,9 +105,9 @@ def write_archives(pages: DataFrame, path: str, captured_at: Column | None = Non
     size = plan.agg(F.sum(F.when(F.col("record_type") == "response", F.col("payload_bytes")))).first()[0] or 0
     archives = max(math.ceil(size / ARCHIVE_BYTES), pages.sparkSession.sparkContext.defaultParallelism)
     when = F.coalesce(captured_at if captured_at is not None else F.lit(None).cast("string"), F.lit("1970-01-01T00:00:00Z"))
-    parts = pages.withColumn("captured_at", when).select("page_id", "url", "html", "captured_at").repartition(
-        archives, "page_id")
-    (parts.join(plan.repartition(archives, "page_id"), "page_id").select(_record(F.col("captured_at")).alias("value"))
+    parts = pages.select("page_id", "url", "html", when.alias("captured_at"), _page_key().alias("page_key")).repartition(
+        archives, "page_key")
+    (parts.join(plan.repartition(archives, "page_key"), "page_key").select(_record(F.col("captured_at")).alias("value"))
      .write.option("lineSep", END).option("compression", "gzip").text(path))
 
 
@@ -130,7 +141,14 @@ def read_records(compressed: memoryview) -> Iterator[tuple[int, dict[str, str],
 
 
 def _number(urn: str | None) -> int | None:
-    return int(unquote(urn[10:-1])) if urn else None
+    number = unquote(urn[10:-1]) if urn else ""
+    return int(number) if number else None
+
+
+def _order(row: tuple) -> tuple:
+    """Captures sort by URL key, time and page; those of pages without an id come first."""
+    key, captured_at, page = row[:3]
+    return key, captured_at, page is not None, page or 0
 
 
 def index_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -154,7 +172,7 @@ def index_archives(spark: SparkSession, path: str) -> DataFrame:
                     run.append((url_key(url), fields["WARC-Date"], _number(fields["WARC-Record-ID"]), url,
                                 fields["WARC-Type"], _number(fields.get("WARC-Refers-To")), size, digest,
                                 name.rpartition("/")[2], offset))
-                run.sort(key=lambda r: r[:3])
+                run.sort(key=_order)
                 for at in range(0, len(run), 10_000):
                     columns = zip(*run[at:at + 10_000], strict=True)
                     arrays = [pa.array(c, t.type) for c, t in zip(columns, _TYPES, strict=True)]
@@ -175,7 +193,7 @@ def merge_runs(runs: list[list[tuple]]) -> Iterator[tuple]:
     heads = [0] * k
 
     def key(run: int) -> tuple:
-        return (0, runs[run][heads[run]][:3]) if heads[run] < len(runs[run]) else (1, ())
+        return (0, _order(runs[run][heads[run]])) if heads[run] < len(runs[run]) else (1, ())
 
     losers, winners = [0] * k, [0] * k + list(range(k))
     keys = [key(run) for run in range(k)]
