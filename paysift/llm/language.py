@@ -87,10 +87,15 @@ class LanguageModel:
         return sums * (np.minimum(counts, INDEPENDENT_TRIPLES) / np.maximum(counts, 1))[:, None], counts
 
 
+def language_code(named: Column) -> Column:
+    """The language in a tag such as ``en`` or ``de-AT``, in lower case; empty where the text is no such tag."""
+    return F.lower(F.regexp_extract(named, r"^\s*([A-Za-z]{2,3})(?:[-_]|\s*$)", 1))
+
+
 def train_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Count the letter triples of all texts by declared language.
 
-    Rows without a language are left out. Every language with letters of its
+    Rows whose language is missing or no language tag are left out. Every language with letters of its
     own counts, however few texts declare it. Each task adds up its own texts
     first, so what is shuffled depends on the number of tasks and languages.
     """
@@ -110,7 +115,7 @@ def train_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
                 [pa.array([lang] * len(filled), pa.string()), pa.array(filled), pa.array(total[filled])],
                 ["lang", "bucket", "count"])
 
-    rows = docs.where(F.col(lang_col).isNotNull()).select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
+    rows = docs.select(language_code(F.col(lang_col)).alias("lang"), F.col(text_col).alias("text")).where("lang != ''")
     counts = rows.mapInArrow(count, "lang string, bucket long, count long").groupBy("lang", "bucket").agg(
         F.sum("count").alias("count"))
     found = counts.toPandas()
@@ -136,7 +141,7 @@ def _normalised(logs: Column) -> Column:
 def identify_languages(rows: DataFrame, model: LanguageModel, keys: tuple[str, ...]) -> DataFrame:
     """``keys`` columns with the likeliest ``language``, its ``probability`` and whether it is ``accepted``.
 
-    ``rows`` also holds ``text``, ``declared`` (a language code), ``suffix``
+    ``rows`` also holds ``text``, ``declared`` (a language tag), ``suffix``
     (the last part of the address), ``host`` and ``domain``; all may be null.
     Texts without letters are never accepted: they get the language that the
     other evidence suggests. Of equally likely languages the first by name
@@ -162,7 +167,7 @@ def identify_languages(rows: DataFrame, model: LanguageModel, keys: tuple[str, .
                            F.lit(False).alias("accepted"))
     schema = rows.select(*kept).schema.add("logs", ArrayType(DoubleType())).add("has_letters", "boolean")
     country = F.create_map(*[F.lit(x) for pair in SUFFIX_LANGUAGE.items() for x in pair])
-    votes = (_vote(languages, F.lower(F.substring("declared", 1, 2)), DECLARED_RIGHT),
+    votes = (_vote(languages, language_code(F.col("declared")), DECLARED_RIGHT),
              _vote(languages, F.try_element_at(country, F.lower("suffix")), SUFFIX_RIGHT))
     own = rows.select(*kept, "text").mapInArrow(likelihoods, schema)
     for vote in votes:
@@ -195,15 +200,24 @@ def identify_languages(rows: DataFrame, model: LanguageModel, keys: tuple[str, .
         best.alias("probability"), (F.col("has_letters") & (best >= ACCEPTED)).alias("accepted"))
 
 
+# What is not visible text. Every part that has begun also ends, at the latest with the page,
+# so that one pass removes them all, however many are never closed.
+_MARKUP = (r"(?is)<(?:script\b.*?(?:</script>|\z)|style\b.*?(?:</style>|\z)|!--.*?(?:-->|\z)|[a-z/!?][^>]*+>?)"
+           r"|&#?\w+;")
+
+
 def page_evidence(pages: DataFrame) -> DataFrame:
-    """Visible text, declared language, address suffix, host and domain of web pages."""
+    """Visible text, declared language, address suffix, host and domain of web pages.
+
+    As in browsers, a tag, script or comment that is never closed hides the
+    rest of the page. The first ``html`` tag declares the language.
+    """
     html = F.coalesce(F.col("html"), F.lit(""))
-    text = html
-    for pattern in (r"(?is)<script\b.*?</script>", r"(?is)<style\b.*?</style>", r"(?s)<!--.*?-->", r"<[^>]*>", r"&#?\w+;"):
-        text = F.regexp_replace(text, pattern, " ")
+    text = F.regexp_replace(html, _MARKUP, " ")
+    tag = F.regexp_extract(html, r"(?i)<html\b[^>]*+", 0)
     host = F.nullif(F.lower(F.regexp_extract("url", r"^\w+://(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit(""))
     return pages.select(
-        "page_id", text.alias("text"), F.nullif(F.regexp_extract(html, r"(?i)<html\b[^>]*?\blang=[\"']?([a-z]{2})", 1),
+        "page_id", text.alias("text"), F.nullif(F.regexp_extract(tag, r"(?i)\blang=[\"']?([\w-]+)", 1),
                                                 F.lit("")).alias("declared"),
         F.substring_index(host, ".", -1).alias("suffix"), host.alias("host"),
         F.substring_index(host, ".", -2).alias("domain"))
