@@ -32,11 +32,20 @@ THRESHOLD = 0.3
 # Texts whose words are held in memory at once.
 SCORED_ROWS = 250
 
-# Names of groups that say nothing about tone by themselves.
+# Names of groups that say nothing about tone by themselves: English, German, French and Spanish ones.
 IDENTITY_TERMS = (
     "women", "men", "girls", "boys", "gay", "lesbian", "straight", "transgender", "black", "white", "asian",
     "african", "european", "american", "mexican", "christian", "christians", "jewish", "jews", "muslim",
     "muslims", "hindu", "buddhist", "atheist", "immigrants", "refugees", "disabled", "deaf", "blind",
+    "frauen", "männer", "mädchen", "jungen", "schwule", "lesben", "schwarze", "weiße", "asiaten", "afrikaner",
+    "europäer", "amerikaner", "türken", "christen", "juden", "muslime", "hindus", "buddhisten", "atheisten",
+    "einwanderer", "flüchtlinge", "behinderte", "gehörlose", "blinde",
+    "femmes", "hommes", "filles", "garçons", "gays", "lesbiennes", "noirs", "blancs", "asiatiques", "africains",
+    "européens", "américains", "arabes", "chrétiens", "juifs", "musulmans", "hindous", "bouddhistes", "athées",
+    "immigrés", "réfugiés", "handicapés", "sourds", "aveugles",
+    "mujeres", "hombres", "chicas", "chicos", "homosexuales", "lesbianas", "negros", "blancos", "asiáticos",
+    "africanos", "europeos", "americanos", "mexicanos", "gitanos", "cristianos", "judíos", "musulmanes", "hindúes",
+    "budistas", "ateos", "inmigrantes", "refugiados", "discapacitados", "sordos", "ciegos",
 )
 
 
