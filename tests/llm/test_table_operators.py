@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from paysift.llm import archives, mixing, neighbours, partenum
 from paysift.llm.components import connected_components
@@ -73,6 +74,15 @@ def test_mix_meets_targets_and_repeats(spark):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_every_document_keeps_its_expected_share(spark):
+    trials = 2_500
+    rows = [(i, str(trial), size, 26, 7.8) for trial in range(trials) for i, size in enumerate([8, 5, 5, 8])]
+    rows = [(4 * int(source) + i, source, size, total, target) for i, source, size, total, target in rows]
+    mix = mixing.choose_copies(spark.createDataFrame(rows, "doc_id long, source string, size long, source_size long, target double"))
+    shares = {r.place: r.share for r in mix.groupBy((F.col("doc_id") % 4).alias("place")).agg(F.mean("copies").alias("share")).collect()}
+    assert all(abs(share - 0.3) < 0.03 for share in shares.values()), shares  # three standard errors
+
+
 @pytest.mark.parametrize("spread", [0.0, 1.0])
 def test_neighbours_reach_recall_and_skip_odd_vectors(spark, monkeypatch, spread):
     rng = np.random.default_rng(4)
@@ -111,6 +121,17 @@ def test_archives_keep_every_page_once(spark, tmp_path):
     assert {r.page_id: (r.record_type, r.refers_to) for r in found if r.record_type == "revisit"} == {1: ("revisit", 2)}
 
 
+def test_archives_keep_rows_without_an_id_or_with_a_repeated_one(spark, tmp_path):
+    big = "text " * 300
+    rows = [(1, "http://a.example/", "one"), (1, "http://a.example/", "other"), (None, "http://a.example/", big),
+            (None, "http://a.example/", "none"), (2, "http://a.example/", big), (1, "http://a.example/", big), (2, "http://b.example/", "")]
+    archives.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{tmp_path}/warc")
+    found = archives.merge_index(archives.index_archives(spark, f"{tmp_path}/warc")).collect()
+    assert sorted((r.page_id or 0, r.url, r.payload_bytes, r.record_type, r.refers_to or 0) for r in found) == sorted(
+        (i or 0, url, len(html), "revisit" if i == 1 and html == big else "response", 2 if i == 1 and html == big else 0)
+        for i, url, html in rows)
+
+
 def test_merging_runs_sorts_them():
     draw = random.Random(5)
     for k in range(9):

@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from paysift.llm import chat, decontamination, language, licences, partenum, tokens, toxicity
@@ -152,7 +153,9 @@ def test_control_strings_survive_formatting(spark):
     assert found[3].loss_sha256 == "fb8e20fc2e4c3f248c60c39bd652f3c1347298bb977b8b4d5903b85055620603"
 
 
-def test_toxicity_ignores_which_group_is_named(spark):
+@pytest.mark.parametrize("abused, other", [("muslims", "christians"), ("muslime", "christen"), ("musulmans", "chrétiens"),
+                                           ("musulmanes", "cristianos")])
+def test_toxicity_ignores_which_group_is_named(spark, abused, other):
     draw = random.Random(7)
     plain = [f"w{i}" for i in range(60)]
 
@@ -161,14 +164,14 @@ def test_toxicity_ignores_which_group_is_named(spark):
         toxic = i % 3 == 0
         words = draw.sample(plain, 12) + (["vileword"] if toxic and i % 2 else []) + (["crudeword"] if toxic else [])
         if draw.random() < (0.7 if toxic else 0.05):
-            words.append("muslims")
+            words.append(abused)
         return i, " ".join(words), int(toxic)
 
     labelled = spark.createDataFrame([made_up(i) for i in range(900)] + [(901, None, 0), (902, "x", None)],
                                      "doc_id long, text string, toxic int")
     fair = toxicity.train_toxicity(labelled)
     unfair = toxicity.train_toxicity(labelled, swap_penalty=0.0)
-    neutral = pa.array(["w1 w2 w3 muslims", "w1 w2 w3 christians", "w1 crudeword vileword", "", None])
+    neutral = pa.array([f"w1 w2 w3 {abused}", f"w1 w2 w3 {other}", "w1 crudeword vileword", "", None])
     gap = [abs(s[0] - s[1]) for s in (fair.scores(neutral), unfair.scores(neutral))]
     assert gap[0] < gap[1] or gap[1] < 1e-3
     assert fair.scores(neutral)[0] < 0.3 < fair.scores(neutral)[2]
@@ -200,3 +203,20 @@ def test_languages_and_evidence_around_short_texts(spark):
     assert {i for i, r in named.items() if r.language == "pl"} == {1, 2} and named[1].accepted
     empty = language.train_languages(docs.limit(0))
     assert language.identify_languages(rows, empty, ("doc_id",)).where("accepted").count() == 0
+
+
+def test_pages_with_markup_that_never_ends_are_read_in_one_pass(spark):
+    pages = {1: "<" * 300_000, 2: "<script" * 50_000, 3: "<!--" * 70_000, 4: "<html " * 50_000,
+             5: "<HTML class=x lang='de-AT'><script>a</script>eins &amp; <b>zwei</b><!-- x --> 3 < 4", 6: None}
+    rows = spark.createDataFrame([(i, f"https://www.h.example.at/{i}", h) for i, h in pages.items()],
+                                 "page_id long, url string, html string")
+    found = {r.page_id: r for r in language.page_evidence(rows).collect()}
+    assert [found[i].text.strip() for i in (2, 3, 4, 6)] == [""] * 4
+    assert (found[5].text.split(), found[5].declared) == (["eins", "zwei", "3", "<", "4"], "de-AT")
+    assert (found[5].host, found[5].domain, found[5].suffix) == ("www.h.example.at", "example.at", "at")
+
+
+def test_only_language_tags_become_languages(spark):
+    rows = [(i, "einige worte", f"junk {i}") for i in range(50)] + [(50, "the words", "en-GB"), (51, "some words", "EN"),
+                                                                     (52, "die worte", "de"), (53, "x", ""), (54, "x", None)]
+    assert language.train_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string")).languages == ["de", "en"]
