@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paysift.operators import calibration
 from paysift.operators import evaluation as ops
 from paysift.sources.tables import read_table
 
@@ -53,6 +54,11 @@ def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.roc_auc_binned(_pairs(spark, data_dir))
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fraud rate behind every score that a model version gave."""
+    return calibration.calibrate_scores(_pairs(spark, data_dir))
+
+
 def live_model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded production decisions against true labels per version and source."""
     return ops.live_model_performance(read_table(spark, data_dir, "predictions"),
@@ -203,3 +209,25 @@ SELECT d.*, a.drift
 FROM days d JOIN (SELECT model_version, day, MAX(ABS(difference)) AS drift FROM apart GROUP BY 1, 2) a
   USING (model_version, day)
 """
+
+# A rate that never falls is, at each score, the highest over all lower bounds of the
+# lowest mean label over all upper bounds.
+CALIBRATE_SCORES_SQL = """
+WITH counts AS (
+  SELECT p.model_version, p.fraud_probability AS score, count(*) AS pairs, sum(t.is_fraud) AS frauds
+  FROM predictions p JOIN transactions t USING (txn_id) WHERE t.is_fraud IN (0, 1) GROUP BY ALL
+), sums AS (
+  SELECT *, sum(pairs) OVER up AS all_pairs, sum(frauds) OVER up AS all_frauds
+  FROM counts WINDOW up AS (PARTITION BY model_version ORDER BY score)
+), ranges AS (
+  SELECT a.model_version, a.score AS low, b.score AS high,
+         (b.all_frauds - a.all_frauds + a.frauds) / (b.all_pairs - a.all_pairs + a.pairs) AS rate
+  FROM sums a JOIN sums b ON a.model_version = b.model_version AND a.score <= b.score
+), lowest AS (
+  SELECT model_version, high AS score, min(rate) OVER (PARTITION BY model_version, low ORDER BY high DESC) AS rate
+  FROM ranges
+)
+SELECT model_version, score, any_value(pairs)::BIGINT AS pairs, any_value(frauds)::BIGINT AS frauds,
+       max(rate) AS fraud_rate
+FROM lowest JOIN counts USING (model_version, score) GROUP BY model_version, score
+"""

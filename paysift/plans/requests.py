@@ -1,12 +1,14 @@
-"""Scoring-request validation query."""
+"""Queries over scoring requests: their validation, and how they compare with the training table."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysift.operators import skew
+from paysift.operators.features import transaction_features
 from paysift.session import work_dir
-from paysift.sources.requests import parse_requests
+from paysift.sources.requests import COUNT_DEFAULTS, MONEY_FIELDS, parse_requests
 from paysift.sources.tables import read_table
 
 
@@ -25,6 +27,12 @@ def validate_scoring_requests(spark: SparkSession, data_dir: str, out_dir: str |
                              out_dir or work_dir(spark, "requests"))
 
 
+def serving_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Field by field, whether requests carry what the training table holds for the same transactions."""
+    return skew.serving_skew(parse_requests(read_table(spark, data_dir, "scoring_requests")),
+                             transaction_features(read_table(spark, data_dir, "transactions")))
+
+
 def _money_checks() -> str:
     parts = []
     for name in ("amount", "old_balance_orig", "new_balance_orig", "old_balance_dest", "new_balance_dest"):
@@ -76,3 +84,21 @@ SELECT request_id, received_at, reason IS NULL AS valid, reason,
        CASE WHEN reason IS NULL THEN COALESCE(CAST(CAST(json_extract_string(body, '$.account_cashout_count') AS DECIMAL(38,0)) AS INTEGER), 0) END AS account_cashout_count
 FROM r
 """
+
+_SKEW_FIELDS = " UNION ALL ".join(f"""
+SELECT '{name}' AS field, count(*) AS requests, count(*) FILTER (f.{name} IS NULL) AS missing,
+       count(*) FILTER (f.{name}::DOUBLE = r.{name}::DOUBLE) AS same,
+       count(*) FILTER (f.{name}::DOUBLE <> r.{name}::DOUBLE) AS different,
+       avg(abs(f.{name}::DOUBLE - r.{name}::DOUBLE)) AS mean_difference
+FROM r JOIN f USING (txn_id)""" for name in (*MONEY_FIELDS, *COUNT_DEFAULTS))
+
+SERVING_SKEW_SQL = f"""
+WITH r AS (SELECT * FROM ({VALIDATE_SCORING_REQUESTS_SQL}) WHERE valid), a AS (
+  SELECT name_orig, count(*) AS account_tx_count, count(*) FILTER (type = 'CASH_OUT') AS account_cashout_count
+  FROM transactions WHERE name_orig IS NOT NULL GROUP BY name_orig
+), f AS (SELECT t.*, a.account_tx_count, a.account_cashout_count FROM transactions t LEFT JOIN a USING (name_orig)
+         WHERE t.type IN ('TRANSFER', 'CASH_OUT'))
+SELECT 'type' AS field, count(*) AS requests, 0 AS missing, count(*) FILTER (f.type = r.type) AS same,
+       count(*) FILTER (f.type <> r.type) AS different, CAST(NULL AS DOUBLE) AS mean_difference
+FROM r JOIN f USING (txn_id) UNION ALL {_SKEW_FIELDS}
+"""

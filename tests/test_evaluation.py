@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from paysift.operators import calibration
 from paysift.operators import evaluation as ops
 from paysift.plans import evaluation as plans
 
@@ -16,6 +17,7 @@ CASES = [
     (plans.operating_points, plans.OPERATING_POINTS_SQL),
     (plans.threshold_analysis, plans.THRESHOLD_ANALYSIS_SQL),
     (plans.live_model_performance, plans.LIVE_MODEL_PERFORMANCE_SQL),
+    (plans.calibrate_scores, plans.CALIBRATE_SCORES_SQL),
 ]
 
 SCORES = [0.95, 0.90, 0.80, 0.80, 0.60, 0.50, 0.40, 0.30, 0.20, 0.10]
@@ -77,3 +79,10 @@ def test_one_class_has_null_auc(spark):
     df = spark.createDataFrame([("m", 0.3, 1), ("m", 0.4, 1)], "model_version string, score double, label int")
     assert ops.roc_auc(df).first().roc_auc is None
     assert ops.pr_curve(df).where(F.col("threshold").isNull()).count() == 1
+
+
+def test_calibrated_rates_never_fall_and_keep_the_frauds(spark, fixed):
+    found = sorted(calibration.calibrate_scores(fixed).collect(), key=lambda r: r.score)
+    assert [round(r.fraud_rate, 4) for r in found] == [0.0, 0.3333, 0.3333, 0.3333, 0.5, 0.5, 0.5, 1.0, 1.0]
+    assert sum(r.pairs * r.fraud_rate for r in found) == pytest.approx(5)
+    assert calibration.calibrate_scores(fixed.limit(0)).count() == 0

@@ -1,5 +1,9 @@
 import datetime as dt
 
+import pytest
+
+from paysift.operators import skew
+from paysift.operators.features import transaction_features
 from paysift.plans import requests as plans
 from paysift.session import work_dir
 from paysift.sources.requests import parse_requests
@@ -15,6 +19,19 @@ def test_requests_on_odd_rows(spark, odd):
     assert_matches(plans.validate_scoring_requests(spark, odd), plans.VALIDATE_SCORING_REQUESTS_SQL, odd)
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_skew_matches_sql(spark, folder, request):
+    data_dir = request.getfixturevalue(folder)
+    assert_matches(plans.serving_skew(spark, data_dir), plans.SERVING_SKEW_SQL, data_dir)
+
+
+def test_skew_has_a_row_for_every_field_without_requests(spark, sf0001):
+    features = transaction_features(spark.read.parquet(f"{sf0001}/transactions.parquet"))
+    none = parse_requests(spark.read.parquet(f"{sf0001}/scoring_requests.parquet").limit(0))
+    found = skew.serving_skew(none, features).collect()
+    assert len(found) == 8 and all(tuple(r)[1:] == (0, 0, 0, 0, None) for r in found)
+
+
 def test_request_rules(spark):
     t = dt.datetime(2026, 12, 1)
     # Made-up request bodies covering each rule.
