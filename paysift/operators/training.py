@@ -163,6 +163,11 @@ class Oversampling:
         return made.result()
 
 
+def input_partitions(n_rows: int, n_features: int) -> int:
+    """Partitions that hold a model's input in ``INPUT_PARTITION_BYTES`` each."""
+    return max(math.ceil(n_rows * n_features * 8 / INPUT_PARTITION_BYTES), 1)
+
+
 def fit(cand: Candidate, train: DataFrame, seed: int = 42, oversampling: Oversampling | None = None, part=None):
     """Fit one candidate on encoded training rows; oversampling applies to these rows only.
 
@@ -181,8 +186,7 @@ def fit(cand: Candidate, train: DataFrame, seed: int = 42, oversampling: Oversam
     checkpoint_root(train.sparkSession)
     assembled = assembler.transform(data).withColumn("label", F.col(LABEL).cast("double")).checkpoint()
     n_rows = assembled.count()
-    parts = math.ceil(n_rows * len(feats) * 8 / INPUT_PARTITION_BYTES)
-    model = cand.estimator(n_rows, weight_col).fit(assembled.coalesce(max(parts, 1)))
+    model = cand.estimator(n_rows, weight_col).fit(assembled.coalesce(input_partitions(n_rows, len(feats))))
     return assembler, model
 
 

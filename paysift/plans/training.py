@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.operators import features as feature_ops
-from paysift.operators import registry
+from paysift.operators import backtest, registry
 from paysift.operators.evaluation import roc_auc
 from paysift.operators import training as ops
 from paysift.operators.sampling import stratified_split
@@ -241,3 +241,8 @@ def boosting_curve(spark: SparkSession, data_dir: str, every: int = 50, rounds:
     assembler, model = ops.fit(ops.boosted(rounds=rounds), ops._encoded(encoder, prepared.train), SEED)
     test = assembler.transform(ops._encoded(encoder, prepared.test)).select("features", F.col("is_fraud").alias("label"))
     return roc_auc(ops.scores_by_round(model, test, every), ["rounds"]).select("rounds", "roc_auc")
+
+
+def backtest_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boosted model week by week: trained on all earlier payments, tested on the next week's."""
+    return backtest.backtest_by_week(read_table(spark, data_dir, "transactions"))
