@@ -9,6 +9,7 @@ rejects output instead of being scored.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.stat import Summarizer
@@ -17,9 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paysift.functions import features as fx
+from paysift.functions.joins import join_small
 from paysift.operators import registry
 from paysift.operators.training import load_bundle, positive_score
 from paysift.schemas import FULL_FEATURES, PREDICTIONS
+from paysift.session import checkpoint_root
 from paysift.sources.committed import CommittedTable
 
 DEFAULT_THRESHOLD = 0.5
@@ -150,6 +153,32 @@ def score_and_write(spark: SparkSession, transactions: DataFrame, model: Pipelin
     return predictions.read(BATCH).select(*PREDICTION_COLUMNS)
 
 
+def score_files(spark: SparkSession, loaded: DataFrame, files: DataFrame, runs: DataFrame, predictions: CommittedTable,
+                out_root: str, promotions: DataFrame | None = None, scored_at=None) -> DataFrame:
+    """Score the loaded rows of ``files`` (column ``source_file``) and add them to the batch predictions.
+
+    Files that were scored before are left out: the commit that adds the scores also
+    names their files. Rows with a missing input go to ``rejects`` under ``out_root``.
+    Returns the new scores with the file and line that each came from.
+    """
+    champ, model, meta = load_champion(spark, runs, promotions)
+    features, run = list(meta.features), uuid.uuid4().hex
+    checkpoint_root(spark)
+    named = files.select("source_file", F.concat(F.lit("file:"), "source_file").alias("key"))
+    new = named.join(predictions.keys(), "key", "left_anti").checkpoint()
+    rows = join_small(loaded.where(fx.is_scorable()), new.select("source_file"), ["source_file"], "left_semi", null_safe=False)
+    inputs = model_inputs(rows, features)
+    keep = ["source_file", "line_no", *PREDICTION_COLUMNS[:7]]
+    inputs.where(~F.col("_complete")).select(*keep, F.lit("missing model input").alias("reason")) \
+        .write.parquet(f"{out_root}/rejects/{run}")
+    scored = apply_model(model, inputs.where("_complete"), features, keep, choose_threshold(None, meta.threshold),
+                         champ.model_version, scored_at or _now(), BATCH)
+    scored.select("source_file", "line_no", *PREDICTION_COLUMNS).write.parquet(f"{out_root}/scores/{run}")
+    stored = spark.read.parquet(f"{out_root}/scores/{run}")
+    predictions.write(as_predictions(stored, predictions), BATCH, keys=new.select("key"))
+    return stored
+
+
 def batch_score_cold_start(spark: SparkSession, transactions: DataFrame, runs: DataFrame, predictions: CommittedTable,
                            rejects_path: str, threshold: float | None = None, scored_at=None) -> DataFrame:
     """Score with the latest boosted model on thirteen features, history set to cold-start constants."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysift.operators import features as feature_ops
-from paysift.operators import backtest, registry
+from paysift.operators import backtest, registry, tuning
 from paysift.operators.evaluation import roc_auc
 from paysift.operators import training as ops
 from paysift.operators.sampling import stratified_split
@@ -246,3 +246,14 @@ def boosting_curve(spark: SparkSession, data_dir: str, every: int = 50, rounds:
 def backtest_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """The boosted model week by week: trained on all earlier payments, tested on the next week's."""
     return backtest.backtest_by_week(read_table(spark, data_dir, "transactions"))
+
+
+def tune_boosted(spark: SparkSession, data_dir: str, workspace: str | None = None, **settings) -> DataFrame:
+    """Depth and learning rate of the boosted model, searched on training rows; saves the winner and the search."""
+    ws = Workspace(workspace or work_dir(spark, "tuning"))
+    prepared = prepare_run(spark, _features(spark, data_dir), ws.snapshot("tuning"), cap=None, missing=ops.MISSING)
+    results, winner = tuning.tune_boosted(prepared.train, prepared.test, seed=SEED, **settings)
+    if winner is not None:
+        ops.save_bundle(spark, winner, f"{ws.models}/tuned")
+        results.write.parquet(f"{ws.models}/tuned/search")
+    return results

@@ -1,16 +1,23 @@
 """Online scoring: requests streamed from a folder, scored once each, across a restart."""
 
 import datetime as dt
+import glob
 import json
 from decimal import Decimal as D
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from paysift import schemas
 from paysift.operators import scoring
 from paysift.operators import training as train_ops
+from paysift.plans.ingest import LoadTarget
+from paysift.plans.scoring import load_and_score
 from paysift.session import work_dir
+from paysift.sources.tables import empty_table
+from paysift.streaming.latency import BatchTimes, score_latency
 from paysift.streaming.scoring import ChampionCache, start_request_scoring
 from paysift.streaming.sources import run_until_caught_up
 
@@ -132,3 +139,56 @@ def test_importances_do_not_depend_on_units(spark):
     found = scoring.feature_importances(model, meta.features, spark.createDataFrame(rows, schemas.TRANSACTIONS))
     # Only the amount varies here, so only the amount can matter.
     assert {r.feature: r.importance for r in found.collect()} == {f: float(f == "amount") for f in schemas.SERVING_FEATURES}
+
+
+def test_latency_rows_account_for_every_request(spark):
+    root = work_dir(spark, "latency-test")
+    runs = _registered_model(spark, root)
+    _requests(spark, f"{root}/requests/1")
+    _requests(spark, f"{root}/requests/2")  # everything delivered once more
+    more = spark.read.parquet(f"{root}/requests/1").where("request_id = 2").withColumn("request_id", F.lit(9).cast("long"))
+    more.write.parquet(f"{root}/requests/3")
+    out, times = f"{root}/online", BatchTimes()
+    stream = (spark.readStream.schema(schemas.SCORING_REQUESTS).option("maxFilesPerTrigger", 1).parquet(f"{root}/requests/*"))
+    spark.streams.addListener(times)
+    query = start_request_scoring(stream, ChampionCache(spark, lambda: (runs, None)),
+                                  scoring.predictions_table(spark, f"{root}/predictions"), out, f"{out}/_checkpoint",
+                                  {"availableNow": True})
+    run_until_caught_up(query)
+    found = score_latency(spark, times.of(query), out).collect()
+    spark.streams.removeListener(times)
+    files = [len(pd.read_parquet(f)) for f in glob.glob(f"{root.removeprefix('file:')}/requests/*/*.parquet")]
+    assert sorted(r.requests for r in found) == sorted(n for n in files if n)
+    assert [sum(r[c] for r in found) for c in ("requests", "scored", "rejected", "repeated")] == [11, 3, 2, 6]
+    for r in found:
+        assert r.latency_ms > 0 and r.repeated >= 0 and r.requests_per_second == pytest.approx(1000 * r.requests / r.latency_ms)
+
+
+def test_daily_run_scores_each_loaded_row_once(spark, monkeypatch):
+    root = work_dir(spark, "daily-test")
+    runs, predictions = _registered_model(spark, root), scoring.predictions_table(spark, f"{root}/predictions")
+    header = ",".join(schemas.EXPORT_COLUMNS)
+    good = [header, "1,TRANSFER,90,C1,90,0,C2,0,90,0,0", "1,TRANSFER,90,C1,90,0,C2,0,90,0,0", "1,PAYMENT,5,C1,9,4,M2,0,0,0,0",
+            "2,CASH_OUT,7,C3,9,2,C4,,7,0,0", "2,CASH_OUT,7,C3,,2,C4,0,7,0,0"]
+    bad = [header, "1,TRANSFER,-4,C1,90,0,C2,0,90,0,0"]
+
+    def lines(**files):
+        return spark.createDataFrame([(f, i, line) for f, rows in files.items() for i, line in enumerate(rows, 1)], schemas.LANDING_LINES)
+
+    def run(delivered, registry=runs):
+        rows = load_and_score(spark, delivered, empty_table(spark, "ingestion_log"), empty_table(spark, "transactions"),
+                              LoadTarget(spark, f"{root}/load"), registry, predictions, f"{root}/daily").collect()
+        return sorted((r.source_file, r.line_no) for r in rows)
+
+    with pytest.raises(RuntimeError):  # no champion: the load stands, nothing is scored
+        run(lines(a=good, b=bad), runs.limit(0))
+    assert LoadTarget(spark, f"{root}/load").loaded().count() == 5 and predictions.read().isEmpty()
+    _stop_once(monkeypatch, type(predictions), "write")
+    with pytest.raises(RuntimeError):
+        run(lines(a=good, b=bad))
+    assert run(lines(a=good, b=bad)) == [("a", 2), ("a", 3), ("a", 5)]
+    assert run(lines(a=good, b=bad)) == []
+    assert run(lines(a=good, b=bad, c=good[:2])) == [("c", 2)]
+    loaded = {r.txn_id for r in LoadTarget(spark, f"{root}/load").loaded().collect()}
+    stored = [r.txn_id for r in predictions.read("batch").collect()]
+    assert len(stored) == len(set(stored)) == 4 and set(stored) <= loaded
