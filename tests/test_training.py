@@ -1,9 +1,11 @@
 """Training helpers on small made-up feature rows."""
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
-from paysift.operators import training
+from paysift.operators import boosting, training
 from paysift.plans.selection import choose_minimal
 from paysift.schemas import FULL_FEATURES
 
@@ -37,6 +39,22 @@ def test_last_round_scores_like_the_whole_model(rows):
     assert last == pytest.approx(whole)
 
 
+def test_rows_alike_to_the_trees_are_fitted_as_one(rows):
+    data = training._encoded(training.fit_encoder(rows), training.model_rows(rows, training.SERVING_FEATURES))
+    more = data.unionByName(data.withColumn("txn_id", F.col("txn_id") + 1_000))
+    names = list(training.SERVING_FEATURES)
+    weighted = more.withColumn("weight", F.when(F.col("is_fraud") == 1, 2.0).otherwise(1.0))
+    groups = boosting.grouped(weighted, boosting.fit_bins(weighted, names, "weight", 64, 42), "is_fraud", "weight")
+    assert groups.count() <= data.count()
+    assert groups.agg(F.sum("weight")).first()[0] == weighted.agg(F.sum("weight")).first()[0]
+    candidate, found = training.boosted(rounds=4, depth=3), []
+    for one in (candidate, replace(candidate, group_rows=False)):
+        prepare, model = training.fit(one, more)
+        assert " in {" not in model.toDebugString
+        found.append({r.txn_id: r.score for r in training.positive_score(model.transform(prepare.transform(data))).collect()})
+    assert found[0] == pytest.approx(found[1], abs=1e-9)
+
+
 def test_a_type_found_only_in_the_test_split_is_scored(rows):
     train, test = rows.where("type = 'CASH_OUT'"), rows.where("txn_id < 100")
     ready = [training.model_rows(part, training.SERVING_FEATURES) for part in (train, test)]
