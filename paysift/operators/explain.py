@@ -27,16 +27,18 @@ def lower_medians(rows: DataFrame, columns: list[str]) -> dict[str, float]:
     return {r.feature: r.value for r in middle.collect()}
 
 
-def set_weights(n: int, i: int) -> list[float]:
-    """Weight of p(S) in feature ``i``'s contribution, for every set S of switched features (as bits).
+def set_weights(n: int, last: bool) -> list[float]:
+    """Weights of p(S) in a feature's contribution, at ``differing * (n + 1) + size of S``.
 
-    A set that holds ``i`` counts for the orders in which ``i`` is switched last
-    within it, one without ``i`` against those in which ``i`` comes next.
+    Only features that differ from the baseline's are switched. A set that holds the
+    feature counts for the orders in which it is switched ``last`` within the set, one
+    without it against those in which it comes next.
     """
-    weights = []
-    for switched in range(2 ** n):
-        size = switched.bit_count()
-        weights.append(1 / (n * comb(n - 1, size - 1)) if switched >> i & 1 else -1 / (n * comb(n - 1, size)))
+    weights = [0.0] * (n + 1) ** 2
+    for differing in range(1, n + 1):
+        for size in range(1, differing + 1) if last else range(differing):
+            share = 1 / (differing * comb(differing - 1, size - 1 if last else size))
+            weights[differing * (n + 1) + size] = share if last else -share
     return weights
 
 
@@ -49,8 +51,9 @@ def explain_scores(transactions: DataFrame, model: PipelineModel, features: list
     features can be switched, so contributions add up to the whole distance.
 
     Covers TRANSFER and CASH_OUT rows whose features are all filled; ``txn_id`` must
-    be unique. The model sees each row once per set of switched features. Those
-    copies lie side by side, so they are summed before anything is shuffled.
+    be unique. The model sees each row once per set of switched features, leaving out
+    features that equal the baseline's: switching them changes nothing. Those copies
+    lie side by side, so they are summed before anything is shuffled.
     """
     n = len(features)
     inputs = model_inputs(transactions.where(fx.is_scorable()), features).where("_complete")
@@ -65,17 +68,25 @@ def explain_scores(transactions: DataFrame, model: PipelineModel, features: list
         switched = F.col("_switched").bitwiseAND(F.lit(1 << i)) != 0
         return F.when(switched, own[feature]).otherwise(F.lit(typical.get(feature)))
 
-    sets = rows.withColumn("_switched", F.explode(F.sequence(F.lit(0), F.lit(2 ** n - 1))))
-    mixed = sets.select("txn_id", "_switched", *([] if "type_code" in features else ["type"]),
+    differs = sum((F.when(own[f] == F.lit(typical.get(f)), 0).otherwise(1 << i) for i, f in enumerate(features)), F.lit(0))
+    switches = F.filter(F.sequence(F.lit(0), F.lit(2 ** n - 1)), lambda s: s.bitwiseAND(F.col("_differs")) == s)
+    sets = rows.withColumn("_differs", differs).withColumn("_switched", F.explode(switches))
+    mixed = sets.select("txn_id", "_differs", "_switched", *([] if "type_code" in features else ["type"]),
                         *[value(i, f).alias("type" if f == "type_code" else f) for i, f in enumerate(features)])
     p = F.least(F.greatest(F.col("score"), F.lit(0.0)), F.lit(1.0))
-    scored = positive_score(model.transform(mixed)).select("txn_id", "_switched", p.alias("p"))
+    scored = positive_score(model.transform(mixed)).select("txn_id", "_differs", "_switched", p.alias("p"))
+
+    place = F.bit_count("_differs") * (n + 1) + F.bit_count("_switched")
+    with_it, without_it = (F.array(*[F.lit(w) for w in set_weights(n, last)])[place] for last in (True, False))
 
     def contribution(i: int):
-        weight = F.array(*[F.lit(w) for w in set_weights(n, i)])[F.col("_switched")]
+        def holds(features_set: str):
+            return F.col(features_set).bitwiseAND(F.lit(1 << i)) != 0
+
+        weight = F.when(holds("_switched"), with_it).when(holds("_differs"), without_it).otherwise(0.0)
         return F.round(F.sum(F.col("p") * weight), PLACES) + F.lit(0.0)
 
     return scored.groupBy("txn_id").agg(
-        F.max(F.when(F.col("_switched") == 2 ** n - 1, F.col("p"))).alias("fraud_probability"),
+        F.max(F.when(F.col("_switched") == F.col("_differs"), F.col("p"))).alias("fraud_probability"),
         F.max(F.when(F.col("_switched") == 0, F.col("p"))).alias("baseline_probability"),
         *[contribution(i).alias(f"by_{f}") for i, f in enumerate(features)])

@@ -7,7 +7,7 @@ from statistics import median_low
 import pytest
 
 from paysift.operators import training
-from paysift.operators.explain import explain_scores
+from paysift.operators.explain import explain_scores, set_weights
 from paysift.operators.tuning import tune_boosted
 from paysift.schemas import SERVING_FEATURES
 
@@ -57,6 +57,15 @@ def test_contributions_are_averages_over_all_orders(spark):
     assert explain_scores(_transactions(spark).limit(0), model, list(SERVING_FEATURES)).isEmpty()
 
 
+def test_weights_cover_only_the_features_that_differ():
+    for differing in range(1, 6):
+        for last, sign in ((True, 1), (False, -1)):
+            by_size = set_weights(5, last)[differing * 6:differing * 6 + 6]
+            sets = [math.comb(differing - 1, size - 1 if last else size) if size >= last else 0 for size in range(6)]
+            assert sum(w * n for w, n in zip(by_size, sets, strict=True)) == pytest.approx(sign)
+            assert not any(by_size[differing + 1:])
+
+
 def test_settings_are_chosen_without_the_test_rows(spark):
     rows = _rows(spark)
     train, test = rows.where("txn_id < 45"), rows.where("txn_id >= 45")
