@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,16 +33,18 @@ def backtest_by_week(tx: DataFrame, candidate: training.Candidate | None = None,
     sizes = {r.week: (r.rows, r.fraud) for r in rows.groupBy("week").agg(
         F.count(F.lit(1)).alias("rows"), F.sum(training.LABEL).alias("fraud")).collect()}
 
-    def test(week: int) -> tuple:
-        earlier = [size for w, size in sizes.items() if w < week]
-        count, fraud = (sum(part) for part in zip(*earlier, strict=True))
-        if not 0 < fraud < count:
-            return week, count, fraud, *sizes[week], None, None, None, None
-        parts = training.input_partitions(count, len(candidate.features))
-        train = rows.where(F.col("week") < week).repartition(parts, "txn_id").sortWithinPartitions("txn_id")
-        found = training.train_candidate(candidate, train, rows.where(F.col("week") == week), seed, cv_folds=0).metrics
-        metrics = [found[m] for m in ("roc_auc", "precision_score", "recall_score", "f1_score")]
-        return week, count, fraud, *sizes[week], *[None if m is None else float(m) for m in metrics]
+    def earlier(week: int) -> tuple[int, int]:
+        return tuple(sum(part) for part in zip(*[size for w, size in sizes.items() if w < week], strict=True))
 
-    with ThreadPoolExecutor(max_workers=training.FOLD_PARALLELISM) as pool:
-        return spark.createDataFrame(list(pool.map(test, sorted(sizes)[1:])), BACKTEST)
+    def split(week: int) -> tuple[DataFrame, DataFrame]:
+        parts = training.input_partitions(earlier(week)[0], len(candidate.features))
+        train = rows.where(F.col("week") < week).repartition(parts, "txn_id").sortWithinPartitions("txn_id")
+        return train, rows.where(F.col("week") == week)
+
+    weeks = sorted(sizes)[1:]
+    fitted = [w for w in weeks if 0 < earlier(w)[1] < earlier(w)[0]]
+    trained = training.train_together([(candidate, *split(w)) for w in fitted], seed) if fitted else []
+    found = {w: [t.metrics[m] for m in ("roc_auc", "precision_score", "recall_score", "f1_score")]
+             for w, t in zip(fitted, trained, strict=True)}
+    return spark.createDataFrame([(w, *earlier(w), *sizes[w], *[None if m is None else float(m) for m in found.get(w, [None] * 4)])
+                                  for w in weeks], BACKTEST)
