@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -15,9 +14,6 @@ from paysift.session import checkpoint_root
 DEPTHS = (4, 6, 8)
 RATES = (0.05, 0.1, 0.2)
 
-# Fits that run at once: each is a long chain of short jobs.
-PARALLEL_FITS = 9
-
 TUNING = ("max_depth int, learning_rate double, train_rows bigint, test_rows bigint, validation_auc double, "
           "chosen boolean, test_auc double")
 
@@ -42,13 +38,12 @@ def tune_boosted(train: DataFrame, test: DataFrame, depths=DEPTHS, rates=RATES,
     fitted, held = folds.where(F.col("fold") != 0).drop("fold"), folds.where(F.col("fold") == 0).drop("fold")
     settings = sorted(product(depths, rates))
 
-    def judge(setting: tuple) -> float | None:
-        candidate = training.boosted(depth=setting[0], rate=setting[1], **params)
-        return _auc(training.train_candidate(candidate, fitted, held, seed, cv_folds=0))
-
     judged = all(part.select(training.LABEL).distinct().count() == 2 for part in (fitted, held))
-    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
-        found = dict(zip(settings, pool.map(judge, settings) if judged else [None] * len(settings), strict=True))
+    found = dict.fromkeys(settings)
+    if judged:
+        candidates = [training.boosted(depth=depth, rate=rate, **params) for depth, rate in settings]
+        trained = training.train_together([(c, fitted, held) for c in candidates], seed)
+        found = dict(zip(settings, map(_auc, trained), strict=True))
     best, winner = None, None
     if judged:
         best = max(settings, key=lambda s: (found[s], -s[0], -s[1]))
