@@ -34,3 +34,21 @@ def test_rows_in_several_tasks_give_the_same_trees(spark, monkeypatch):
     monkeypatch.setattr(boosted_trees, "STORE_ROUNDS", 2)
     for one, other in zip(whole, grow([model])[0], strict=True):
         assert one.value == pytest.approx(other.value) and one.stats[1, 4] == other.stats[1, 4] == 300
+
+
+def test_models_spread_over_tasks_share_passes(spark, monkeypatch):
+    monkeypatch.setattr(boosted_trees, "BLOCK_ROWS", 50)
+    passes, find = [], boosted_trees._find_splits
+    monkeypatch.setattr(boosted_trees, "_find_splits", lambda *a: passes.append(1) or find(*a))
+    grow([_model(spark, 300, 3), _model(spark, 200, 2)])
+    assert 0 < len(passes) <= 4 * 3
+
+
+def test_a_model_in_one_task_needs_no_job_for_each_tree(spark):
+    model = _model(spark, 300, 3)
+    model.settings.setMaxIter(30)
+    spark.sparkContext.setJobGroup("trees in one task", "")
+    trees = grow([model])[0]
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("trees in one task")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(trees) == 30 and len(jobs) < 30
