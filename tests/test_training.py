@@ -67,3 +67,15 @@ def test_smallest_size_close_to_the_full_model_is_chosen(spark):
     sweep = spark.createDataFrame(sizes, "n_features int, features array<string>, roc_auc double")
     chosen = choose_minimal(sweep, 0.98).first()
     assert chosen.n_features == 5 and chosen.dropped == list(FULL_FEATURES[5:])
+
+
+def test_candidates_on_the_same_rows_share_their_encoding(rows, monkeypatch):
+    data = training.model_rows(rows, training.SERVING_FEATURES)
+    train, test = data.where("txn_id % 4 != 0"), data.where("txn_id % 4 = 0")
+    encoders, fit_encoder = [], training.fit_encoder
+    monkeypatch.setattr(training, "fit_encoder", lambda rows: encoders.append(1) or fit_encoder(rows))
+    candidates = [training.boosted(("amount", "type_code"), rounds=3, depth=2), training.boosted(("type_code",), rounds=2, depth=1)]
+    together = training.train_together([(c, train, test) for c in candidates])
+    assert len(encoders) == 1
+    for candidate, trained in zip(candidates, together, strict=True):
+        assert trained.metrics == training.train_candidate(candidate, train, test, cv_folds=0).metrics
