@@ -79,3 +79,12 @@ def test_candidates_on_the_same_rows_share_their_encoding(rows, monkeypatch):
     assert len(encoders) == 1
     for candidate, trained in zip(candidates, together, strict=True):
         assert trained.metrics == training.train_candidate(candidate, train, test, cv_folds=0).metrics
+
+
+def test_a_large_forest_is_fitted_by_several_tasks(rows, monkeypatch):
+    data = training._encoded(training.fit_encoder(rows), training.model_rows(rows, training.SERVING_FEATURES))
+    tasks = []
+    monkeypatch.setattr(training, "FOREST_PARTITION_ROWS", 100)
+    monkeypatch.setattr(training.RandomForestClassifier, "fit", lambda self, data: tasks.append(data.rdd.getNumPartitions()))
+    training.fit(replace(training.forest(), oversample=False), data)
+    assert tasks == [4]
