@@ -88,3 +88,7 @@ def test_a_large_forest_is_fitted_by_several_tasks(rows, monkeypatch):
     monkeypatch.setattr(training.RandomForestClassifier, "fit", lambda self, data: tasks.append(data.rdd.getNumPartitions()))
     training.fit(replace(training.forest(), oversample=False), data)
     assert tasks == [4]
+
+
+def test_a_forest_remembers_where_rows_are(spark):
+    assert training.forest().estimator(1_000, None).getCacheNodeIds()
