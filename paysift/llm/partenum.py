@@ -33,20 +33,32 @@ BUCKET_SIGNATURES = 1_000_000
 BLOCK_MEMBERS = 4_096
 CHUNK_BYTES = 2 << 20
 
+# A signature on its way to its bucket.
+ENTRY = np.dtype([("key", np.uint32), ("place", np.uint16)])
+
 
 def similar(shared: int, a: int, b: int) -> bool:
     """Whether sets of ``a`` and ``b`` elements with ``shared`` common ones reach a similarity of 0.8."""
     return 100 * shared >= 80 * (a + b - shared)
 
 
-def bands(size: int) -> list[int]:
-    """Largest sizes of the bands that a set is compared in: its own, and the next if a larger partner may be there."""
+def bands(size: int) -> list[tuple[int, int]]:
+    """The bands that a set is compared in: a number for each, and in how many elements similar sets of it can differ.
+
+    Sets of one band are compared with each other, and those around its largest
+    size with the ones on the other side. Such a pair is no larger than it must be
+    to lie across that size, so it differs in fewer elements than pairs of the next band.
+    """
     top, out = FIRST_BAND, []
+    while 4 * size > 5 * top:
+        top = int(top * BAND_GROWTH)
     while True:
-        if top >= size:
-            out.append(top)
-        if 4 * top >= 5 * size:
+        if size <= top:
+            out.append((2 * top, 2 * top // 9))
+            if 5 * size >= 4 * (top + 1):
+                out.append((2 * top + 1, top // 4))
             return out
+        out.append((2 * top + 1, top // 4))
         top = int(top * BAND_GROWTH)
 
 
@@ -61,15 +73,14 @@ def signatures(shingles: np.ndarray) -> np.ndarray:
         return shingles
     sums = np.append(np.uint64(0), np.cumsum(mix(shingles + np.uint64(1)), dtype=np.uint64))
     out = []
-    for top in bands(len(shingles)):
-        differ = 2 * top // 9  # elements in which similar sets of this band can differ
+    for band, differ in bands(len(shingles)):
         spare = 1 + differ // 20
         parts = differ // 2 + 1 + spare
         edges = (np.arange(1, 3 * parts) * (2**64 // (3 * parts))).astype(np.uint64)
         at = np.concatenate([[0], np.searchsorted(shingles, edges), [len(shingles)]])
         thirds, sizes = np.diff(sums[at]).reshape(-1, 3), np.diff(at).reshape(-1, 3)
         full = sizes.sum(axis=1, keepdims=True) > sizes
-        place = np.arange(3 * parts, dtype=np.uint64).reshape(-1, 3) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(top)
+        place = np.arange(3 * parts, dtype=np.uint64).reshape(-1, 3) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(band)
         found = mix(thirds.sum(axis=1, keepdims=True, dtype=np.uint64) - thirds + place)
         out.append(found[full] if (~full).any(axis=1).sum() <= spare else found.ravel())
     return np.concatenate(out)
@@ -125,9 +136,10 @@ def describe_sets(docs: DataFrame) -> DataFrame:
 def shared_signatures(docs: DataFrame, buckets: int) -> DataFrame:
     """Candidate pairs ``a``, ``b``, and the members of signatures that more than three documents share.
 
-    Signatures travel packed by bucket, eight bytes each with their document's
-    place in a batch. Documents are named by batch and place here; each batch's ids
-    travel once, and rows of ``size`` -1 give the id ``b`` for the name ``a``.
+    Signatures travel packed by bucket, each as four bytes of its hash and two for
+    its document's place in a batch; the few that only look alike do no harm.
+    Documents are named by batch and place here; each batch's ids travel once,
+    and rows of ``size`` -1 give the id ``b`` for the name ``a``.
 
     Of up to three documents with a common signature all pairs come out, with
     ``size`` 0; of more, each is paired with the first and the next, and rows of
@@ -139,11 +151,11 @@ def shared_signatures(docs: DataFrame, buckets: int) -> DataFrame:
         names = ["bucket", "entries", "batch"]
 
         def packed(found: list[np.ndarray], ids: list[int]) -> pa.RecordBatch:
-            place = np.repeat(np.arange(len(found), dtype=np.uint64), [len(f) for f in found])
+            place = np.repeat(np.arange(len(found), dtype=np.uint16), [len(f) for f in found])
             every = np.concatenate(found)
             bucket = (every % np.uint64(buckets)).astype(np.int64)
             order = np.argsort(bucket, kind="stable")
-            entries = (every & ~np.uint64(0xFFFF) | place)[order]
+            entries = np.rec.fromarrays([(every >> np.uint64(32)).astype(np.uint32), place], ENTRY)[order]
             ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
             all_ids = np.array(ids, np.int64)
             batch = int((mix(all_ids.view(np.uint64) + np.arange(len(ids), dtype=np.uint64)).sum(dtype=np.uint64)
@@ -177,9 +189,9 @@ def shared_signatures(docs: DataFrame, buckets: int) -> DataFrame:
             return pa.table({"run": pa.nulls(len(ids), pa.int64()), "size": np.full(len(ids), -1), "a": docs, "b": ids})
         keys, owners = [], []
         for entries, batch in zip(bucket["entries"].to_pylist(), bucket["batch"].to_pylist(), strict=True):
-            packed = np.frombuffer(entries, np.uint64)
-            keys.append(packed >> np.uint64(16))
-            owners.append((packed & np.uint64(0xFFFF)).astype(np.int64) + batch)
+            packed = np.frombuffer(entries, ENTRY)
+            keys.append(packed["key"])
+            owners.append(packed["place"].astype(np.int64) + batch)
         keys, owners = np.concatenate(keys), np.concatenate(owners)
         order = np.argsort(keys)
         keys = keys[order]
@@ -297,6 +309,11 @@ def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return both.mapInArrow(check, "a long, b long").checkpoint()
 
 
+def _distinct_within(rows: DataFrame, key: str) -> DataFrame:
+    """Distinct rows, laid out by ``key`` so that a join on it need not move them again."""
+    return rows.repartition(key).distinct()
+
+
 def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id.
 
@@ -320,19 +337,18 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     copies = sets.where("n_shingles > 0").select("doc_id", "first")
     profiles = sets.where("doc_id = first").select("doc_id", "n_shingles", "profile")
     named = found.where("size = -1").select("a", F.col("b").alias("doc_id")).join(copies, "doc_id").select("a", "first").checkpoint()
-    pairs = (found.where("size = 0").select("a", "b").distinct()
-             .join(named.toDF("a", "first_a"), "a").join(named.toDF("b", "first_b"), "b")
-             .select(F.least("first_a", "first_b").alias("a"), F.greatest("first_a", "first_b").alias("b"))
-             .where("a != b").distinct())
-
-    likely = (pairs.join(profiles.toDF("a", "n_a", "profile_a"), "a").join(profiles.toDF("b", "n_b", "profile_b"), "b")
-              .mapInArrow(screen_pairs, "a long, b long").checkpoint())
+    described = named.join(profiles.withColumnRenamed("doc_id", "first"), "first").select("a", "first", "n_shingles", "profile")
+    pairs = (_distinct_within(found.where("size = 0").select("a", "b"), "a")
+             .join(described.toDF("a", "first_a", "n_a", "profile_a"), "a").join(described.toDF("b", "first_b", "n_b", "profile_b"), "b")
+             .where("first_a != first_b and 5 * least(n_a, n_b) >= 4 * greatest(n_a, n_b)")
+             .withColumns({"a": F.least("first_a", "first_b"), "b": F.greatest("first_a", "first_b")}))
+    likely = pairs.mapInArrow(screen_pairs, "a long, b long").distinct().checkpoint()
     links = verified(likely, docs)
     groups = connected_components(links)
 
     # Documents that share a signature with many may have a partner that they were not paired with yet.
-    members = (found.where("size > 0").select("run", "size", "a").join(named, "a")
-               .select("run", "size", F.col("first").alias("doc_id")).distinct().join(profiles, "doc_id")
+    members = _distinct_within(found.where("size > 0").select("run", "size", "a"), "a").join(named, "a")
+    members = (_distinct_within(members.select("run", "size", F.col("first").alias("doc_id")), "doc_id").join(profiles, "doc_id")
                .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
                .withColumn("component", F.coalesce("component", "doc_id")))
     rivals = rival_pairs(members).checkpoint()

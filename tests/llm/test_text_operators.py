@@ -38,6 +38,24 @@ def test_similar_sets_share_a_signature():
             assert np.intersect1d(partenum.signatures(ours), partenum.signatures(theirs)).size
 
 
+def test_sizes_of_similar_sets_have_a_band_in_common():
+    bands = {size: dict(partenum.bands(size)) for size in range(1, 700)}
+    for a in bands:
+        for b in range(a, min(5 * a // 4, 699) + 1):
+            common = bands[a].keys() & bands[b].keys()
+            assert any(bands[a][band] >= (a + b) // 9 for band in common), (a, b)
+
+
+def test_sets_that_share_half_rarely_share_a_signature():
+    rng, common = np.random.default_rng(3), 0
+    for _ in range(300):
+        size = int(rng.integers(300, 600))
+        every = rng.integers(0, 2**64, 3 * size // 2, dtype=np.uint64)
+        ours, theirs = partenum.signatures(np.sort(every[:size])), partenum.signatures(np.sort(every[size // 2:]))
+        common += np.intersect1d(ours, theirs).size
+    assert common < 1_800  # of about 100,000
+
+
 def test_tokens_match_the_best_split_of_each_word(spark):
     scores = {"▁": -3.0, "a": -2.0, "b": -2.5, "ab": -3.5, "▁a": -3.2, "aba": -5.0, "▁ab": -6.0}
     counter = tokens.WordCounter(scores)
